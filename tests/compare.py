@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from collections import Counter
 from decimal import Decimal
 
 import duckdb
@@ -55,9 +56,9 @@ def sql_rows(root: str, sql: str) -> list[tuple]:
 
 
 def assert_same(df, root: str, sql: str):
-    got = spark_rows(df)
-    want = sql_rows(root, sql)
-    missing = [r for r in want if r not in set(got)]
-    extra = [r for r in got if r not in set(want)]
+    got = Counter(spark_rows(df))
+    want = Counter(sql_rows(root, sql))
+    missing = list((want - got).elements())
+    extra = list((got - want).elements())
     assert not missing and not extra, (
-        f"{len(got)} vs {len(want)} rows; missing {missing[:3]}; extra {extra[:3]}")
+        f"{sum(got.values())} vs {sum(want.values())} rows; missing {missing[:3]}; extra {extra[:3]}")

@@ -14,17 +14,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record index in its low 33 bits
 
 
 def _ranged(df: DataFrame, order_cols: list[Column | str], partitions: int | None) -> DataFrame:
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Rows range-partitioned and sorted on the order key, tagged with partition and local index.
+
+    The tagged rows are checkpointed to the session's shared checkpoint
+    folder: the per-partition summary and the rows must see the very same
+    partitions, and a recomputed range sample could draw other bounds.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     mid = F.monotonically_increasing_id()
-    return (ordered.withColumn("_mid", mid)
-            .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
-            .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-            .drop("_mid"))
+    tagged = (ordered.withColumn("_mid", mid)
+              .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+              .drop("_mid"))
+    return tagged.checkpoint(eager=True)
 
 
 def global_sequence(df: DataFrame, order_cols: list[Column | str], name: str = "seq",
