@@ -28,9 +28,9 @@ def to_units(value: Column, precision: int = 20) -> Column:
     return (value * F.lit(_UNIT)).cast(f"decimal({precision},0)")
 
 
-def from_units(units: Column, scale: int = 8) -> Column:
-    """An integer count of 1e-8 units back to ``decimal(20,8)`` (exact)."""
-    return (units.cast("decimal(28,0)") * F.lit(_UNIT_INV)).cast(f"decimal(20,{scale})")
+def from_units(units: Column, precision: int = 20) -> Column:
+    """An integer count of 1e-8 units back to ``decimal(precision,8)`` (exact)."""
+    return (units.cast("decimal(28,0)") * F.lit(_UNIT_INV)).cast(f"decimal({precision},8)")
 
 
 def round_half_up(value: Column, places: int, precision: int = 20) -> Column:
