@@ -38,9 +38,9 @@ def norm(v):
         return v
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
+        return norm(v.asDict())
+    if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
 

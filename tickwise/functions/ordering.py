@@ -72,3 +72,19 @@ def running_max_before(df: DataFrame, order_cols: list[Column | str], value: str
             .join(F.broadcast(prefix), "_part")
             .withColumn(name, F.greatest("_prior", "_inside"))
             .drop("_part", "_local", "_inside", "_prior"))
+
+
+def prefix_sum(df: DataFrame, order_cols: list[Column | str], value: str, name: str,
+               partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows up to and including this one in ``order_cols`` order."""
+    ranged = _ranged(df, order_cols, partitions)
+    part_sum = ranged.groupBy("_part").agg(F.sum(value).alias("_psum"))
+    prefix = part_sum.select(
+        "_part",
+        F.coalesce(F.sum("_psum").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_earlier"))
+    local = Window.partitionBy("_part").orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
+    return (ranged.withColumn("_inside", F.sum(value).over(local))
+            .join(F.broadcast(prefix), "_part")
+            .withColumn(name, F.col("_earlier") + F.col("_inside"))
+            .drop("_part", "_local", "_inside", "_earlier"))
