@@ -36,7 +36,7 @@ def _window(time_col: str, seconds: int) -> Column:
 
 
 def trade_sums(ticks: DataFrame, time_col: str = "event_time", seconds: int = TRADE_WINDOW_SECONDS,
-               price: str = "price", qty: str = "qty") -> DataFrame:
+               price: str = "price", qty: str = "qty", window_col: str | None = None) -> DataFrame:
     """Exact per-window, per-symbol sums behind the trade metrics.
 
     ``n`` counts every tick, ``n_p`` those with a price. ``sum_q_u``,
@@ -45,7 +45,8 @@ def trade_sums(ticks: DataFrame, time_col: str = "event_time", seconds: int = TR
     """
     p_u = to_units(F.col(price))
     q_u = to_units(F.col(qty))
-    return (ticks.groupBy(_window(time_col, seconds).alias("w"), "symbol")
+    window = F.col(window_col) if window_col else _window(time_col, seconds)
+    return (ticks.groupBy(window.alias("w"), "symbol")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count(price).alias("n_p"),
                  F.sum(q_u).alias("sum_q_u"),
@@ -111,10 +112,11 @@ def trade_metrics(ticks: DataFrame, time_col: str = "event_time", seconds: int =
 
 
 def spread_sums(quotes: DataFrame, time_col: str = "ingestion_timestamp",
-                seconds: int = SPREAD_WINDOW_SECONDS) -> DataFrame:
+                seconds: int = SPREAD_WINDOW_SECONDS, window_col: str | None = None) -> DataFrame:
     """Exact per-window, per-symbol spread count, sum (1e-8 units), maximum and minimum."""
     s_u = to_units(F.col("spread"), 21)
-    return (quotes.groupBy(_window(time_col, seconds).alias("w"), "symbol")
+    window = F.col(window_col) if window_col else _window(time_col, seconds)
+    return (quotes.groupBy(window.alias("w"), "symbol")
             .agg(F.count("spread").alias("n_s"),
                  F.sum(s_u).alias("sum_s_u"),
                  F.max("spread").alias("max_spread"),
