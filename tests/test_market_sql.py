@@ -19,3 +19,10 @@ JOBS = {
 def test_job_matches_reference_sql(spark, name, sf):
     root = os.path.join(os.environ["TEST_DATA_DIR"], sf)
     assert_same(JOBS[name](spark, root), root, reference_sql()[name])
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_rebuild_from_trades_matches_reference_sql(spark, sf):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], sf)
+    assert_same(market.rebuild_trade_metrics_from_trades(spark, root), root,
+                reference_sql()["rebuild_trade_metrics_from_trades"])

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import landing, metrics
@@ -31,14 +32,18 @@ def land_raw_ticks(spark: SparkSession, root: str, batch_id: int = 1) -> DataFra
     records = read_table(spark, root, "bus_records")
     existing = read_table(spark, root, "trades")
     out = work_folder(spark, "land_raw_ticks")
-    result = landing.land_trades(records, existing)
+    # The typed records feed the landed rows, the quarantine and the counts: parse them once.
+    typed = landing.typed_trades(records).persist(StorageLevel.MEMORY_AND_DISK)
+    result = landing.land(typed, existing, landing.TRADE_KEY, TRADE_COLUMNS, "event_time")
     trade_store = os.path.join(out, "trades")
     store.write_batch(result.inserted, trade_store, batch_id, "event_time")
     result.quarantined.write.mode("overwrite").parquet(os.path.join(out, "quarantine", f"batch_id={batch_id}"))
-    result.counts().write.mode("overwrite").parquet(os.path.join(out, "counts", f"batch_id={batch_id}"))
+    landed = store.read_store(spark, trade_store, "trades").select(*TRADE_COLUMNS)
+    counts = landing.Landing(inserted=landed, quarantined=result.quarantined, valid=result.valid).counts()
+    counts.write.mode("overwrite").parquet(os.path.join(out, "counts", f"batch_id={batch_id}"))
+    typed.unpersist()
     quotes = landing.land_quotes(records, None)
     store.write_batch(quotes.inserted, os.path.join(out, "book_ticker"), batch_id, "ingestion_timestamp")
-    landed = store.read_store(spark, trade_store, "trades").select(*TRADE_COLUMNS)
     return existing.select(*TRADE_COLUMNS).unionByName(landed)
 
 

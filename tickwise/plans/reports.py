@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import alerts, baselines, dashboard, metrics
+from tickwise.session import checkpoint_root
 from tickwise.sources.tables import read_table
 
 NOW = "2025-03-10 01:30:00"
@@ -136,3 +137,16 @@ def route_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Signal alerts fanned out to the members of subscribed groups."""
     return baselines.route_alerts(signal_alerts(spark, root), read_table(spark, root, "groups"),
                                   read_table(spark, root, "members"))
+
+
+def evaluate_and_notify_alerts(spark: SparkSession, root: str, start: str = RANGE_START,
+                               end: str = RANGE_END) -> DataFrame:
+    """Evaluate both rules every 30 s, hold them for a minute and produce the notification rows.
+
+    The evaluations are checkpointed once (to the session's shared checkpoint
+    folder) because both the held states and the notification episodes read them.
+    """
+    checkpoint_root(spark)
+    evaluations = alerts.evaluate_alerts(spark, _tm(spark, root), _sm(spark, root), start, end)
+    states = alerts.alert_states(evaluations.checkpoint(eager=True))
+    return alerts.alert_notifications(states)
