@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.json import parse_object, text_field
 from tickwise.functions.numeric import to_price
 from tickwise.operators.dashboard import ts
-from tickwise.sources.bus import POSITION, TRADES_TOPIC, topic_records
+from tickwise.sources.bus import POSITION, TOPICS, TRADES_TOPIC, topic_records
 
 LIVE_TIMEOUT_SECONDS = 5
 
@@ -28,14 +28,16 @@ def _first_text(payload: Column, names: list[str]) -> Column:
     return F.coalesce(*[F.nullif(text_field(payload, n), F.lit("")) for n in names])
 
 
-def normalize_live_ticks(records: DataFrame) -> DataFrame:
+def normalize_live_ticks(records: DataFrame, distinct: bool = True) -> DataFrame:
     """Any tick record as (time, symbol, price) for the live view.
 
     Symbol: upper-cased first non-empty of ``s``, ``symbol``, else UNKNOWN.
     Price: first non-empty of ``p``, ``b``, ``price``, else 0; a record whose
-    price text is not a number is dropped.
+    price text is not a number is dropped. With ``distinct`` each bus
+    position counts once (streams deduplicate within their window instead).
     """
-    parsed = topic_records(records).withColumn("_p", parse_object("value")).filter(F.col("_p").isNotNull())
+    chosen = topic_records(records) if distinct else records.filter(F.col("topic").isin(list(TOPICS)))
+    parsed = chosen.withColumn("_p", parse_object("value")).filter(F.col("_p").isNotNull())
     payload = F.col("_p")
     symbol = F.upper(F.coalesce(_first_text(payload, ["s", "symbol"]), F.lit("UNKNOWN")))
     price = to_price(F.coalesce(_first_text(payload, ["p", "b", "price"]), F.lit("0")))
@@ -98,7 +100,11 @@ def carried_prices(stats: DataFrame) -> DataFrame:
 
 def feed_snapshots(live: DataFrame) -> DataFrame:
     """One snapshot per second: total rate, counts per symbol, carried prices, active symbols."""
-    stats = second_stats(live)
+    return snapshots_from_stats(second_stats(live))
+
+
+def snapshots_from_stats(stats: DataFrame) -> DataFrame:
+    """Snapshots from per-(second, symbol) stats (``second``, ``symbol``, ``n``, ``latest``, ``last_price``)."""
     per_second = stats.groupBy("second").agg(
         F.sum("n").cast("bigint").alias("total_per_sec"),
         F.map_from_entries(F.collect_list(F.struct("symbol", F.col("n").cast("bigint")))).alias("per_symbol"))
@@ -133,8 +139,12 @@ def liveness_by_second(stats: DataFrame, timeout: int = LIVE_TIMEOUT_SECONDS) ->
 
 def live_feed_monitor(live: DataFrame, timeout: int = LIVE_TIMEOUT_SECONDS) -> DataFrame:
     """Per-second snapshot with rates, carried prices and whether the feed was live."""
-    stats = second_stats(live)
-    snaps = feed_snapshots(live)
+    return monitor_from_stats(second_stats(live), timeout)
+
+
+def monitor_from_stats(stats: DataFrame, timeout: int = LIVE_TIMEOUT_SECONDS) -> DataFrame:
+    """The live monitor rows from per-(second, symbol) stats."""
+    snaps = snapshots_from_stats(stats)
     alive = liveness_by_second(stats, timeout)
     return (snaps.join(alive, "second", "left")
             .select("second", "total_per_sec", "per_symbol", "prices",
