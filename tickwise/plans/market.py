@@ -11,14 +11,27 @@ from tickwise.operators.metrics import stddev_above, stddev_double, trade_sums,
 from tickwise.sources.tables import read_table
 
 
-def metric_ticks(records: DataFrame) -> DataFrame:
-    """Trade ticks that enter the metrics: a symbol and an event time ``E``, any kind."""
-    return ticks.parse_trade_ticks(records).filter(F.col("event_time").isNotNull())
+def metric_ticks(records: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
+    """Trade ticks that enter the metrics: a symbol and an event time ``E``.
+
+    Every kind counts by default, so a fill reported both as ``trade`` and
+    ``aggTrade`` counts twice; ``kinds=("trade",)`` counts each fill once.
+    """
+    parsed = ticks.parse_trade_ticks(records).filter(F.col("event_time").isNotNull())
+    return parsed if kinds is None else parsed.filter(F.col("kind").isin(list(kinds)))
 
 
-def spread_quotes(records: DataFrame) -> DataFrame:
-    """Quotes that enter the spread metrics: a symbol and a parsable ingestion stamp."""
-    return ticks.parse_quote_spreads(records).filter(F.col("ingestion_timestamp").isNotNull())
+def spread_quotes(records: DataFrame, clock: str = "stamp") -> DataFrame:
+    """Quotes that enter the spread metrics: a symbol and a time.
+
+    ``clock="stamp"`` (default) times a quote by its ingestion stamp, which a
+    replay reproduces; ``clock="processing"`` uses the time Spark processes
+    it, so a backlog lands in the current window.
+    """
+    parsed = ticks.parse_quote_spreads(records)
+    if clock == "processing":
+        return parsed.withColumn("ingestion_timestamp", F.current_timestamp())
+    return parsed.filter(F.col("ingestion_timestamp").isNotNull())
 
 
 def trade_metrics_batch(spark: SparkSession, root: str, threshold: float = metrics.VOLATILITY_THRESHOLD) -> DataFrame:

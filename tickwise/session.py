@@ -14,13 +14,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution for skewed
-# shuffles and partition coalescing, and Arrow for the few pandas steps.
+# shuffles and partition coalescing (toward 256 MB partitions), Arrow for the
+# few pandas steps, and removal of checkpoint files once unreferenced. On a
+# large cluster also size spark.sql.shuffle.partitions to the input (about one
+# partition per 256 MB shuffled) and keep spark.sql.files.maxPartitionBytes at
+# or below 256 MB so scan tasks fit executor memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
