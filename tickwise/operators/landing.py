@@ -65,10 +65,15 @@ def land(typed: DataFrame, existing: DataFrame | None, key: list[str], columns:
     order = ["publish_time", "bus_partition", "bus_offset"]
     firsts = first_per_key(valid.select(*columns, *order), key, order).select(*columns)
     if existing is not None:
-        firsts = (firsts.withColumn("_day", day_of(F.col(time_col)))
-                  .join(existing.select(*key).withColumn("_day", day_of(F.col(time_col))),
-                        ["_day", *key], "left_anti")
-                  .drop("_day"))
+        firsts = firsts.withColumn("_day", day_of(F.col(time_col)))
+        if "day" in existing.columns:
+            # A day-partitioned store is read only on the days this batch touches (a handful of
+            # values, collected once), so the anti-join scans those partitions alone.
+            days = [r[0] for r in firsts.select("_day").distinct().collect()]
+            known = existing.filter(F.col("day").isin(days)).select(F.col("day").alias("_day"), *key)
+        else:
+            known = existing.select(day_of(F.col(time_col)).alias("_day"), *key)
+        firsts = firsts.join(known, ["_day", *key], "left_anti").drop("_day")
     return Landing(inserted=firsts, quarantined=quarantined, valid=valid)
 
 

@@ -69,9 +69,17 @@ def first_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFram
     return rows.groupBy(*key).agg(pick.alias("_row")).select(*key, "_row.*")
 
 
-def current_view(spark: SparkSession, store: str, schema_name: str, key: list[str]) -> DataFrame:
-    """The upsert view of a store: per key, the row of the highest batch id."""
+def current_view(spark: SparkSession, store: str, schema_name: str, key: list[str],
+                 time_col: str | None = None, start: Column | None = None, end: Column | None = None) -> DataFrame:
+    """The upsert view of a store: per key, the row of the highest batch id.
+
+    With ``time_col`` and ``start``/``end`` bounds, only the days in that range
+    are read and only keys whose time falls in it are returned.
+    """
     rows = read_store(spark, store, schema_name)
+    if time_col is not None and start is not None and end is not None:
+        rows = rows.filter(F.col(DAY_COLUMN).between(F.to_date(start), F.to_date(end))
+                           & F.col(time_col).between(start, end))
     columns = [f.name for f in schemas.TABLES[schema_name].fields]
     return latest_per_key(rows.select(*columns, BATCH_COLUMN), key, [BATCH_COLUMN]).select(*columns)
 

@@ -24,7 +24,7 @@ def _existing(spark: SparkSession, folder: str, table: str, columns: list[str],
     if not os.path.exists(folder):
         return None
     rows = store.read_store(spark, folder, table)
-    return rows.filter(F.col(store.BATCH_COLUMN) != batch_id).select(*columns)
+    return rows.filter(F.col(store.BATCH_COLUMN) != batch_id).select(*columns, store.DAY_COLUMN)
 
 
 def land_batch(spark: SparkSession, records: DataFrame, root: str, batch_id: int) -> None:

@@ -76,7 +76,12 @@ def spike_refresher(spark: SparkSession, metric_store: str, flag_store: str,
         span = revised.groupBy("symbol", "window_seconds").agg(F.min("window_start").alias("lo"),
                                                                F.max("window_start").alias("hi"))
         lead = F.make_dt_interval(secs=F.lit(seconds))
-        current = store.current_view(spark, metric_store, "trade_metrics", TRADE_KEY)
+        bounds = revised.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
+        if bounds is None or bounds["lo"] is None:
+            return
+        lo = F.lit(bounds["lo"]) - lead
+        hi = F.lit(bounds["hi"]) + lead
+        current = store.current_view(spark, metric_store, "trade_metrics", TRADE_KEY, "window_start", lo, hi)
         nearby = (current.join(span, ["symbol", "window_seconds"])
                   .filter(F.col("window_start").between(F.col("lo") - lead, F.col("hi") + lead)))
         flags = (baselines.volume_spikes(nearby.select(*current.columns), multiplier, seconds)
