@@ -15,8 +15,9 @@ from tickwise.functions.numeric import round_half_up
 
 
 def ts(value: str) -> Column:
-    """A UTC timestamp literal."""
-    return F.lit(value).cast("timestamp")
+    """A timestamp literal read as UTC whatever the session time zone."""
+    text = value if ("+" in value[10:] or value.endswith("Z")) else value + "+00:00"
+    return F.lit(text).cast("timestamp")
 
 
 def in_range(col: str, start: str, end: str) -> Column:

@@ -100,8 +100,8 @@ def scan_range(spark: SparkSession, store: str, schema_name: str, time_col: str,
     The day predicate prunes partitions; the time and symbol predicates are
     pushed into the Parquet reader, where sorted files skip row groups.
     """
-    lo = F.lit(start).cast("timestamp")
-    hi = F.lit(end).cast("timestamp")
+    lo = F.lit(start + "+00:00").cast("timestamp")
+    hi = F.lit(end + "+00:00").cast("timestamp")
     columns = [f.name for f in schemas.TABLES[schema_name].fields]
     return (read_store(spark, store, schema_name)
             .filter(F.col(DAY_COLUMN).between(F.to_date(lo), F.to_date(hi)))

@@ -13,7 +13,14 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Days, windows and labels are defined in UTC; pin the session time zone to it."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from folder ``root`` with its declared schema."""
+    ensure_utc(spark)
     schema = schemas.TABLES[name]
     return spark.read.schema(schema).parquet(table_path(root, name))
