@@ -59,7 +59,7 @@ def trade_sums(ticks: DataFrame, time_col: str = "event_time", seconds: int = TR
             .drop("w"))
 
 
-def vwap_places(sums: DataFrame, places: int) -> Column:
+def vwap_places(places: int) -> Column:
     """VWAP rounded half away from zero to ``places`` decimals, from the exact sums."""
     scale = 10 ** (8 - places)
     den = F.col("sum_q_u") * F.lit(scale) if scale > 1 else F.col("sum_q_u")
@@ -92,7 +92,7 @@ def trade_metrics_from_sums(sums: DataFrame, seconds: int = TRADE_WINDOW_SECONDS
         F.lit(seconds).cast("int").alias("window_seconds"),
         F.col("n").cast("int").alias("trade_count"),
         from_units(F.col("sum_q_u")).alias("total_volume"),
-        vwap_places(sums, 8).alias("vwap"),
+        vwap_places(8).alias("vwap"),
         F.col("price_high").cast("decimal(20,8)").alias("price_high"),
         F.col("price_low").cast("decimal(20,8)").alias("price_low"),
         stddev_double().cast("decimal(20,8)").alias("price_stddev"),

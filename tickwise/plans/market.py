@@ -59,7 +59,7 @@ def volatile_symbol_minutes(spark: SparkSession, root: str,
     return (sums.filter(stddev_above(threshold))
             .select("window_start", "symbol",
                     F.lit("Volatility").alias("label"),
-                    vwap_places(sums, 2).alias("vwap"),
+                    vwap_places(2).alias("vwap"),
                     round_half_up(stddev_double().cast("decimal(38,18)"), 4).alias("price_stddev"),
                     F.col("n").cast("int").alias("trade_count")))
 
