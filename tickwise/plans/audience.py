@@ -51,7 +51,7 @@ def import_member_csv(spark: SparkSession, root: str) -> DataFrame:
     entities.write_entities(members.unionByName(member_import.imported_members(decisions)),
                             os.path.join(folder, "members"))
     uploads = _t(spark, root, "member_uploads")
-    member_import.import_summary(decisions, uploads, members).write.mode("overwrite").parquet(
+    member_import.import_summary(decisions, uploads, members).write.mode("errorifexists").parquet(
         os.path.join(folder, "summary"))
     return (decisions.filter(F.col("status") == "imported")
             .select("upload_id", "row_no", "email", "name", F.array().cast("array<string>").alias("tags")))
@@ -121,10 +121,10 @@ def send_dispatches(spark: SparkSession, root: str) -> DataFrame:
     dispatches = _t(spark, root, "dispatches")
     folder = work_folder(spark, "send_dispatches")
     outbox = dispatch.build_outbox(dispatches)
-    outbox.write.mode("overwrite").parquet(os.path.join(folder, "outbox"))
-    dispatch.dispatch_problems(dispatches).write.mode("overwrite").parquet(os.path.join(folder, "rejected"))
+    outbox.write.mode("errorifexists").parquet(os.path.join(folder, "outbox"))
+    dispatch.dispatch_problems(dispatches).write.mode("errorifexists").parquet(os.path.join(folder, "rejected"))
     log = dispatch.dispatch_log(dispatches, _t(spark, root, "deliveries"))
-    dispatch.recent_dispatches(log).write.mode("overwrite").parquet(os.path.join(folder, "history"))
+    dispatch.recent_dispatches(log).write.mode("errorifexists").parquet(os.path.join(folder, "history"))
     return spark.read.parquet(os.path.join(folder, "outbox"))
 
 
@@ -143,5 +143,5 @@ def notify_subscribers(spark: SparkSession, root: str) -> DataFrame:
                               F.date_format("window_start", "yyyy-MM-dd HH:mm:ss"))
     folder = work_folder(spark, "notify_subscribers")
     (rows.withColumn("html", dispatch.render_html(F.col("name"), F.col("symbol"), message))
-     .write.mode("overwrite").parquet(folder))
+     .write.mode("errorifexists").parquet(folder))
     return spark.read.parquet(folder).drop("html")

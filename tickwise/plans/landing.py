@@ -37,10 +37,10 @@ def land_raw_ticks(spark: SparkSession, root: str, batch_id: int = 1) -> DataFra
     result = landing.land(typed, existing, landing.TRADE_KEY, TRADE_COLUMNS, "event_time")
     trade_store = os.path.join(out, "trades")
     store.write_batch(result.inserted, trade_store, batch_id, "event_time")
-    result.quarantined.write.mode("overwrite").parquet(os.path.join(out, "quarantine", f"batch_id={batch_id}"))
+    result.quarantined.write.mode("errorifexists").parquet(os.path.join(out, "quarantine", f"batch_id={batch_id}"))
     landed = store.read_store(spark, trade_store, "trades").select(*TRADE_COLUMNS)
     counts = landing.Landing(inserted=landed, quarantined=result.quarantined, valid=result.valid).counts()
-    counts.write.mode("overwrite").parquet(os.path.join(out, "counts", f"batch_id={batch_id}"))
+    counts.write.mode("errorifexists").parquet(os.path.join(out, "counts", f"batch_id={batch_id}"))
     typed.unpersist()
     quotes = landing.land_quotes(records, None)
     store.write_batch(quotes.inserted, os.path.join(out, "book_ticker"), batch_id, "ingestion_timestamp")

@@ -53,5 +53,5 @@ def write_messages_to_kafka(messages: DataFrame, bootstrap_servers: str, checkpo
 
 
 def write_messages_to_folder(messages: DataFrame, folder: str) -> None:
-    """Offline sink of routed messages: one Parquet folder per topic."""
-    messages.write.mode("overwrite").partitionBy("topic").parquet(folder)
+    """Offline sink of routed messages into a new folder: one Parquet sub-folder per topic."""
+    messages.write.mode("errorifexists").partitionBy("topic").parquet(folder)

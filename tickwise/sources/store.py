@@ -1,17 +1,21 @@
 """Day-partitioned Parquet stores with idempotent appends and keyed upserts.
 
-A store is a folder holding one sub-folder per write, ``batch_id=<n>``, each
-partitioned by ``day`` and sorted by symbol and time inside its files, so
-Parquet statistics skip row groups of other symbols. Rewriting a batch id
-replaces exactly that batch, which makes a retried micro-batch idempotent.
-Readers see the union of all batches (append stores) or the latest row per
-key by batch id (upsert stores). Long-running stores are compacted by
-``compact``, which rewrites the current view as a new base batch.
+A store is a folder holding one sub-folder per write attempt,
+``batch_id=<n>/attempt=<id>``, each partitioned by ``day`` and sorted by
+symbol and time inside its files, so Parquet statistics skip row groups of
+other symbols. Nothing is ever deleted: a retried micro-batch writes a new
+attempt, and readers keep only the newest attempt of each batch, which makes
+retries idempotent. Readers see the union of all batches (append stores) or
+the latest row per key by batch id (upsert stores). Long-running stores are
+compacted by ``compact``, which writes the current view as the base batch of
+a new store.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +24,7 @@ from pyspark.sql import types as T
 from tickwise import schemas
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 DAY_COLUMN = "day"
 
 
@@ -28,8 +33,20 @@ def day_of(ts: Column) -> Column:
     return F.to_date(ts)
 
 
-def batch_path(store: str, batch_id: int) -> str:
-    return os.path.join(store, f"{BATCH_COLUMN}={batch_id}")
+def attempt_path(store: str, batch_id: int) -> str:
+    """A new folder for one write attempt of batch ``batch_id``; later attempts sort after earlier ones."""
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return os.path.join(store, f"{BATCH_COLUMN}={batch_id}", f"{ATTEMPT_COLUMN}={attempt}")
+
+
+def write_attempt(df: DataFrame, store: str, batch_id: int, partition_cols: list[str] | None = None) -> str:
+    """Write ``df`` as a new attempt of batch ``batch_id`` without touching earlier attempts."""
+    path = attempt_path(store, batch_id)
+    writer = df.write.mode("errorifexists")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(path)
+    return path
 
 
 def write_batch(df: DataFrame, store: str, batch_id: int, time_col: str,
@@ -37,22 +54,34 @@ def write_batch(df: DataFrame, store: str, batch_id: int, time_col: str,
     """Write ``df`` as batch ``batch_id`` of ``store``, partitioned by the day of ``time_col``.
 
     Rows are clustered by day and sorted by ``sort_cols`` within each file.
-    Writing the same batch id again overwrites it, so retries are idempotent.
+    Writing the same batch id again adds a newer attempt that supersedes the
+    earlier one, so retries are idempotent.
     """
-    path = batch_path(store, batch_id)
     sort_cols = sort_cols or ["symbol", time_col]
     out = df.withColumn(DAY_COLUMN, day_of(F.col(time_col)))
-    (out.repartition(DAY_COLUMN).sortWithinPartitions(DAY_COLUMN, *sort_cols)
-     .write.mode("overwrite").partitionBy(DAY_COLUMN).parquet(path))
-    return path
+    return write_attempt(out.repartition(DAY_COLUMN).sortWithinPartitions(DAY_COLUMN, *sort_cols),
+                         store, batch_id, [DAY_COLUMN])
+
+
+def latest_attempts(rows: DataFrame) -> DataFrame:
+    """Rows of the newest attempt of each batch (one summary row per batch and attempt)."""
+    newest = rows.groupBy(BATCH_COLUMN).agg(F.max(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    return rows.join(newest, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi")
+
+
+def read_attempts(spark: SparkSession, store: str, schema: T.StructType | str,
+                  partition_cols: tuple[str, ...] = (DAY_COLUMN,)) -> DataFrame:
+    """Every row of the newest attempt of each batch of ``store``, with ``batch_id`` and partitions."""
+    base = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    extra = [T.StructField(BATCH_COLUMN, T.LongType()), T.StructField(ATTEMPT_COLUMN, T.StringType())]
+    extra += [T.StructField(c, T.DateType()) for c in partition_cols]
+    rows = spark.read.schema(T.StructType([*base.fields, *extra])).option("basePath", store).parquet(store)
+    return latest_attempts(rows).drop(ATTEMPT_COLUMN)
 
 
 def read_store(spark: SparkSession, store: str, schema_name: str) -> DataFrame:
-    """Every batch of a store, with its ``batch_id`` and ``day`` partition columns."""
-    schema = schemas.TABLES[schema_name]
-    full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType()),
-                         T.StructField(DAY_COLUMN, T.DateType())])
-    return spark.read.schema(full).option("basePath", store).parquet(store)
+    """Every batch of a store (newest attempt each), with its ``batch_id`` and ``day`` columns."""
+    return read_attempts(spark, store, schemas.TABLES[schema_name])
 
 
 def latest_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickwise.operators.alerts import HOLD_SECONDS
+from tickwise.sources import store
 
 STATE_OUTPUT = "rule string, tick timestamp, state string, run_start timestamp"
 STATE_SCHEMA = "run_start_us long"
@@ -52,11 +53,16 @@ def alert_state_updates(evaluations: DataFrame, hold_seconds: int = HOLD_SECONDS
 
 def start_alert_state_stream(evaluations: DataFrame, out_folder: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
-    """Emit alert states into ``out_folder``, one replaceable folder per micro-batch."""
+    """Emit alert states into ``out_folder``, one attempt folder per micro-batch write."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_folder}/batch_id={batch_id}")
+        store.write_attempt(batch, out_folder, batch_id)
 
     return (alert_state_updates(evaluations).writeStream.outputMode("append").foreachBatch(write)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
+
+
+def alert_state_table(spark, out_folder: str) -> DataFrame:
+    """Every emitted alert state (newest attempt of each micro-batch)."""
+    return store.read_attempts(spark, out_folder, STATE_OUTPUT, partition_cols=()).drop(store.BATCH_COLUMN)

@@ -36,7 +36,7 @@ def land_batch(spark: SparkSession, records: DataFrame, root: str, batch_id: int
     store.write_batch(trades.inserted, trades_dir, batch_id, "event_time")
     store.write_batch(quotes.inserted, quotes_dir, batch_id, "ingestion_timestamp")
     quarantine = trades.quarantined.unionByName(quotes.quarantined)
-    quarantine.write.mode("overwrite").parquet(os.path.join(root, "quarantine", f"batch_id={batch_id}"))
+    store.write_attempt(quarantine, os.path.join(root, "quarantine"), batch_id)
 
 
 def start_raw_landing(spark: SparkSession, bus: DataFrame, root: str, checkpoint: str,

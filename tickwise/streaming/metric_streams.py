@@ -88,8 +88,7 @@ def spike_refresher(spark: SparkSession, metric_store: str, flag_store: str,
                  .join(span, ["symbol", "window_seconds"])
                  .filter(F.col("window_start").between(F.col("lo"), F.col("hi") + lead))
                  .select("window_start", "symbol", "window_seconds", "volume_spike"))
-        (flags.withColumn("day", F.to_date("window_start")).write.mode("overwrite").partitionBy("day")
-         .parquet(store.batch_path(flag_store, batch_id)))
+        store.write_attempt(flags.withColumn("day", F.to_date("window_start")), flag_store, batch_id, ["day"])
 
     return refresh
 
@@ -138,7 +137,6 @@ def spread_metric_table(spark: SparkSession, metric_store: str) -> DataFrame:
 
 def spike_flag_table(spark: SparkSession, flag_store: str) -> DataFrame:
     """The current volume-spike flags written by ``spike_refresher``."""
-    rows = (spark.read.schema("window_start timestamp, symbol string, window_seconds int, volume_spike boolean, "
-                              "batch_id bigint, day date")
-            .option("basePath", flag_store).parquet(flag_store))
+    rows = store.read_attempts(spark, flag_store,
+                               "window_start timestamp, symbol string, window_seconds int, volume_spike boolean")
     return store.latest_per_key(rows.drop("day"), TRADE_KEY, ["batch_id"]).drop("batch_id")
