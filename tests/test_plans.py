@@ -44,3 +44,18 @@ def test_metrics_aggregate_partially_before_the_shuffle(spark):
 def test_batch_operators_have_no_python_evaluation(spark, job):
     plan = formatted(job(spark, ROOT))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_metric_streams_keep_only_bounded_state(spark):
+    from tickwise.sources.kafka import file_bus_stream
+    from tickwise.streaming import metric_streams
+
+    bus = file_bus_stream(spark, os.path.join(ROOT, "bus_records.parquet"))
+    for df in (metric_streams.trade_metric_updates(bus), metric_streams.spread_metric_updates(bus)):
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain()
+        plan = buf.getvalue()
+        dedups = [line for line in plan.splitlines() if "StreamingDeduplicate" in line]
+        assert len(dedups) == 1 and "w#" in dedups[0] and "-T10000ms" in dedups[0]
+        assert "EventTimeWatermark" in plan

@@ -114,12 +114,17 @@ def reject_invalid_ticks(records: DataFrame) -> DataFrame:
             .filter(F.size("reasons") > 0))
 
 
-def parse_trade_ticks(records: DataFrame) -> DataFrame:
+def _records_of(records: DataFrame, topic: str, distinct: bool) -> DataFrame:
+    """Records of one topic; each position once when ``distinct`` (streams deduplicate in their window)."""
+    return topic_records(records, [topic]) if distinct else records.filter(F.col("topic") == topic)
+
+
+def parse_trade_ticks(records: DataFrame, distinct: bool = True) -> DataFrame:
     """Metric ticks of distinct trade records with a symbol, timed by event time ``E``.
 
     Every kind is kept (``e`` as given); price and size are null unless finite numbers.
     """
-    parsed = with_payload(topic_records(records, [TRADES_TOPIC])).filter(_p().isNotNull())
+    parsed = with_payload(_records_of(records, TRADES_TOPIC, distinct)).filter(_p().isNotNull())
     return (parsed.select(
         *POSITION,
         millis_to_timestamp(field(_p(), "E", "bigint")).alias("event_time"),
@@ -130,9 +135,9 @@ def parse_trade_ticks(records: DataFrame) -> DataFrame:
         .filter(F.col("symbol").isNotNull()))
 
 
-def parse_quote_spreads(records: DataFrame) -> DataFrame:
+def parse_quote_spreads(records: DataFrame, distinct: bool = True) -> DataFrame:
     """Bid, ask and ``spread = ask - bid`` of distinct quote records with a symbol."""
-    parsed = with_payload(topic_records(records, [QUOTES_TOPIC])).filter(_p().isNotNull())
+    parsed = with_payload(_records_of(records, QUOTES_TOPIC, distinct)).filter(_p().isNotNull())
     bid = to_price(text_field(_p(), "b"))
     ask = to_price(text_field(_p(), "a"))
     return (parsed.select(

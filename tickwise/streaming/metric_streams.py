@@ -37,7 +37,7 @@ def _dedup_in_window(rows: DataFrame, time_col: str, seconds: int) -> DataFrame:
 
 def trade_metric_updates(bus: DataFrame, threshold: float = metrics.VOLATILITY_THRESHOLD) -> DataFrame:
     """Streaming trade-metric rows of the windows each trigger revises."""
-    parsed = ticks.parse_trade_ticks(bus).filter(F.col("event_time").isNotNull())
+    parsed = ticks.parse_trade_ticks(bus, distinct=False).filter(F.col("event_time").isNotNull())
     deduped = _dedup_in_window(parsed, "event_time", metrics.TRADE_WINDOW_SECONDS)
     sums = metrics.trade_sums(deduped, window_col="w")
     return metrics.trade_metrics_from_sums(sums, metrics.TRADE_WINDOW_SECONDS, threshold)
@@ -45,7 +45,7 @@ def trade_metric_updates(bus: DataFrame, threshold: float = metrics.VOLATILITY_T
 
 def spread_metric_updates(bus: DataFrame, multiplier: float = metrics.SPREAD_MULTIPLIER) -> DataFrame:
     """Streaming spread-metric rows of the windows each trigger revises, timed by the ingestion stamp."""
-    parsed = ticks.parse_quote_spreads(bus).filter(F.col("ingestion_timestamp").isNotNull())
+    parsed = ticks.parse_quote_spreads(bus, distinct=False).filter(F.col("ingestion_timestamp").isNotNull())
     deduped = _dedup_in_window(parsed, "ingestion_timestamp", metrics.SPREAD_WINDOW_SECONDS)
     return metrics.spread_metrics_from_sums(metrics.spread_sums(deduped, window_col="w"), multiplier)
 
