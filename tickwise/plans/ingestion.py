@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import ingest, ticks
+from tickwise.session import work_folder
 from tickwise.sources import bus
+from tickwise.sources.kafka import write_messages_to_folder
 from tickwise.sources.tables import read_table
 
 
@@ -34,8 +38,18 @@ def route_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_ws_frames(spark: SparkSession, root: str) -> DataFrame:
-    """Keyed, stamped bus messages from the raw frames."""
-    return ingest.ingest_ws_frames(_frames(spark, root))
+    """Keyed, stamped bus messages from the raw frames.
+
+    The messages are written to a fresh folder with one sub-folder per topic
+    (the offline form of publishing them keyed by symbol), the number of
+    unparsable frames beside them; the written messages are returned.
+    """
+    frames = _frames(spark, root)
+    folder = work_folder(spark, "ingest_ws_frames")
+    write_messages_to_folder(ingest.ingest_ws_frames(frames), os.path.join(folder, "messages"))
+    ingest.count_unparsable(frames).write.mode("errorifexists").parquet(os.path.join(folder, "unparsable"))
+    written = spark.read.parquet(os.path.join(folder, "messages"))
+    return written.select("frame_id", "topic", "msg_key", "value", "ingestion_timestamp")
 
 
 def decode_bus_records(spark: SparkSession, root: str) -> DataFrame:
@@ -44,8 +58,15 @@ def decode_bus_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_topics(spark: SparkSession, root: str) -> DataFrame:
-    """Position and kind (trade or quote) of every decodable tick record."""
-    return bus.classify_topics(_records(spark, root)).filter(F.col("kind").isNotNull())
+    """Position and kind (trade or quote) of every decodable tick record.
+
+    The number of dropped records (undecodable, or of another topic) is
+    written to a fresh folder beside the job's other output.
+    """
+    classified = bus.classify_topics(_records(spark, root))
+    dropped = classified.agg(F.count_if(F.col("kind").isNull()).alias("dropped"))
+    dropped.write.mode("errorifexists").parquet(os.path.join(work_folder(spark, "split_topics"), "dropped"))
+    return classified.filter(F.col("kind").isNotNull())
 
 
 def normalize_trades(spark: SparkSession, root: str) -> DataFrame:

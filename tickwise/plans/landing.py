@@ -52,8 +52,12 @@ def append_trades(spark: SparkSession, root: str, batch_id: int = 1) -> DataFram
     records = read_table(spark, root, "bus_records")
     existing = read_table(spark, root, "trades")
     result = landing.land_trades(records, existing)
-    path = store.write_batch(result.inserted, work_folder(spark, "append_trades"), batch_id, "event_time")
-    return spark.read.schema(read_table(spark, root, "trades").schema).parquet(path).select(*TRADE_COLUMNS)
+    folder = work_folder(spark, "append_trades")
+    store.write_batch(result.inserted, os.path.join(folder, "trades"), batch_id, "event_time")
+    landed = store.read_store(spark, os.path.join(folder, "trades"), "trades").select(*TRADE_COLUMNS)
+    counts = landing.Landing(inserted=landed, quarantined=result.quarantined, valid=result.valid).counts()
+    counts.write.mode("errorifexists").parquet(os.path.join(folder, "counts"))
+    return landed
 
 
 def append_quotes(spark: SparkSession, root: str, batch_id: int = 1) -> DataFrame:
