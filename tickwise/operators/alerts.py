@@ -11,9 +11,10 @@ with every window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions.ordering import prefix_sum
 from tickwise.operators.dashboard import ts
 
 RULES = ("volatility", "spread")
@@ -80,13 +81,17 @@ def alert_states(evaluations: DataFrame, hold_seconds: int = HOLD_SECONDS) -> Da
     """Per rule and tick: ``normal``, ``pending`` or ``firing``, with the start of the current true run.
 
     A false tick is normal and resets the run; a true tick is pending until
-    ``tick - run_start >= hold`` and firing from then on.
+    ``tick - run_start >= hold`` and firing from then on. Runs are numbered by
+    a running count of false ticks in (rule, tick) order, computed as a
+    distributed prefix sum, and each run's start is a grouped minimum.
     """
-    by_rule = Window.partitionBy("rule").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
-    runs = evaluations.withColumn("_run", F.sum(F.when(~F.col("condition"), 1).otherwise(0)).over(by_rule))
-    run_start = F.min(F.when(F.col("condition"), F.col("tick"))).over(Window.partitionBy("rule", "_run"))
+    flagged = evaluations.withColumn("_false", F.when(F.col("condition"), 0).otherwise(1))
+    runs = prefix_sum(flagged, ["rule", "tick"], "_false", "_run")
+    starts = (runs.filter(F.col("condition")).groupBy("rule", "_run")
+              .agg(F.min("tick").alias("_start")))
     held = F.col("tick") - F.col("run_start") >= F.make_dt_interval(secs=F.lit(hold_seconds))
-    return (runs.withColumn("run_start", F.when(F.col("condition"), run_start))
+    return (runs.join(starts, ["rule", "_run"], "left")
+            .withColumn("run_start", F.when(F.col("condition"), F.col("_start")))
             .select("rule", "tick",
                     F.when(~F.col("condition"), F.lit("normal")).when(held, F.lit("firing"))
                     .otherwise(F.lit("pending")).alias("state"),
@@ -101,7 +106,7 @@ def _rule_text(rule: Column, index: int) -> Column:
 
 
 def alert_notifications(states: DataFrame, group_wait: int = 30, group_interval: int = 300,
-                        repeat_interval: int = 3600) -> DataFrame:
+                        repeat_interval: int = 3600, step: int = STEP_SECONDS) -> DataFrame:
     """Timed notification messages per alert name from the rule states.
 
     Each firing episode (an unbroken run that reached ``firing``) sends a
@@ -114,13 +119,13 @@ def alert_notifications(states: DataFrame, group_wait: int = 30, group_interval:
     firing = (states.filter(F.col("state") == "firing")
               .groupBy("rule", "run_start")
               .agg(F.min("tick").alias("fired_at"), F.max("tick").alias("last_firing")))
-    by_rule = Window.partitionBy("rule").orderBy("tick")
-    ends = (states.withColumn("_next_state", F.lead("state").over(by_rule))
-            .withColumn("_next_tick", F.lead("tick").over(by_rule))
-            .filter((F.col("state") == "firing") & (F.col("_next_state") == "normal"))
-            .select("rule", "run_start", F.col("_next_tick").alias("resolved_at")))
+    # States come from a regular grid of ``step`` seconds: a run resolves at the tick after its
+    # last firing tick when that tick is normal; past the end of the grid it is still open.
+    following = states.filter(F.col("state") == "normal").select(
+        "rule", (F.col("tick") - F.make_dt_interval(secs=F.lit(step))).alias("last_firing"),
+        F.col("tick").alias("resolved_at"))
     bounds = states.groupBy("rule").agg(F.max("tick").alias("last_tick"))
-    resolved = firing.join(ends, ["rule", "run_start"], "left").join(bounds, "rule")
+    resolved = firing.join(following, ["rule", "last_firing"], "left").join(bounds, "rule")
     first = F.col("fired_at") + F.make_dt_interval(secs=F.lit(group_wait))
     episodes = resolved.withColumn("first_notice", first)
     until = F.coalesce(F.col("resolved_at"), F.col("last_tick"))
