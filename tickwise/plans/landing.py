@@ -51,12 +51,14 @@ def append_trades(spark: SparkSession, root: str, batch_id: int = 1) -> DataFram
     """The trade rows a bus batch appends to the trades table (first write of a key wins)."""
     records = read_table(spark, root, "bus_records")
     existing = read_table(spark, root, "trades")
-    result = landing.land_trades(records, existing)
+    typed = landing.typed_trades(records).persist(StorageLevel.MEMORY_AND_DISK)
+    result = landing.land(typed, existing, landing.TRADE_KEY, TRADE_COLUMNS, "event_time")
     folder = work_folder(spark, "append_trades")
     store.write_batch(result.inserted, os.path.join(folder, "trades"), batch_id, "event_time")
     landed = store.read_store(spark, os.path.join(folder, "trades"), "trades").select(*TRADE_COLUMNS)
     counts = landing.Landing(inserted=landed, quarantined=result.quarantined, valid=result.valid).counts()
     counts.write.mode("errorifexists").parquet(os.path.join(folder, "counts"))
+    typed.unpersist()
     return landed
 
 
