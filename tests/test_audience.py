@@ -60,7 +60,7 @@ def _uploads(spark, files):
 
 def test_csv_parsing_handles_bom_quotes_and_line_ends(spark):
     # Made-up upload for the test, with a byte-order mark, CRLF, a quoted comma and an embedded line break.
-    text = "﻿ E-Mail ,Full Name,\r\n A@example.com ,\"Doe, Jane\",x\r\nb@example.com,\"Two\nLines\"\r\n\tc@example.com\t\r\n"
+    text = "\ufeff E-Mail ,Full Name,\r\n A@example.com ,\"Doe, Jane\",x\r\nb@example.com,\"Two\nLines\"\r\n\tc@example.com\t\r\n"
     rows = sorted(read_member_csv(_uploads(spark, [text])).collect(), key=lambda r: r.row_no)
     assert [r.row_no for r in rows] == [1, 2, 3]
     assert rows[0].fields == {"e-mail": "A@example.com", "full name": "Doe, Jane"}
@@ -72,7 +72,7 @@ def test_import_decisions_follow_first_row_rule(spark):
     # Made-up uploads and members for the test.
     members = spark.createDataFrame([("m1", "Old", "Known@Example.com", [])],
                                     "id string, name string, email string, tags array<string>")
-    files = ["﻿ E-Mail ,Full Name\r\nA@example.com,\r\na@example.com,Second\r\n,Third\r\nknown@example.COM,K\r\n",
+    files = ["\ufeff E-Mail ,Full Name\r\nA@example.com,\r\na@example.com,Second\r\n,Third\r\nknown@example.COM,K\r\n",
              "mail,username\nA@EXAMPLE.com,again\nnew@example.com,New\n"]
     uploads = _uploads(spark, files)
     decisions = member_import.import_decisions(read_member_csv(uploads), uploads, members)
