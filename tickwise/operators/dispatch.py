@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.text import has_visible_text, html_escape
 
+# Signal name shown when a dispatch names none, and how many history rows are kept.
 DEFAULT_SIGNAL_NAME = "Custom Alert"
 HISTORY_LIMIT = 200
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.json import field, parse_object
 from tickwise.sources.bus import QUOTES_TOPIC, TRADES_TOPIC
 
+# Subscribed stream types, and the one whose messages go to the quotes topic.
 STREAM_TYPES = ("trade", "aggTrade", "bookTicker")
 QUOTE_STREAM_TYPE = "bookTicker"
 
