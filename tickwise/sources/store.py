@@ -53,14 +53,15 @@ def write_batch(df: DataFrame, store: str, batch_id: int, time_col: str,
                 sort_cols: list[str] | None = None) -> str:
     """Write ``df`` as batch ``batch_id`` of ``store``, partitioned by the day of ``time_col``.
 
-    Rows are clustered by day and sorted by ``sort_cols`` within each file.
-    Writing the same batch id again adds a newer attempt that supersedes the
-    earlier one, so retries are idempotent.
+    Rows are range-partitioned on (day, ``sort_cols``): write tasks stay
+    balanced however many rows one day or symbol holds, and every file covers
+    one sorted slice of a day. Writing the same batch id again adds a newer
+    attempt that supersedes the earlier one, so retries are idempotent.
     """
     sort_cols = sort_cols or ["symbol", time_col]
     out = df.withColumn(DAY_COLUMN, day_of(F.col(time_col)))
-    return write_attempt(out.repartition(DAY_COLUMN).sortWithinPartitions(DAY_COLUMN, *sort_cols),
-                         store, batch_id, [DAY_COLUMN])
+    ordered = out.repartitionByRange(DAY_COLUMN, *sort_cols).sortWithinPartitions(DAY_COLUMN, *sort_cols)
+    return write_attempt(ordered, store, batch_id, [DAY_COLUMN])
 
 
 def latest_attempts(rows: DataFrame) -> DataFrame:
