@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution for skewed
 # shuffles and partition coalescing (toward 256 MB partitions), Arrow for the
-# few pandas steps, and removal of checkpoint files once unreferenced. On a
+# few pandas steps, removal of checkpoint files once unreferenced, and
+# streaming state kept in RocksDB (off the JVM heap, checkpointed). On a
 # large cluster also size spark.sql.shuffle.partitions to the input (about one
 # partition per 256 MB shuffled) and keep spark.sql.files.maxPartitionBytes at
 # or below 256 MB so scan tasks fit executor memory.
@@ -27,6 +28,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
