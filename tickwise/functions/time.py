@@ -1,4 +1,4 @@
-"""Time helpers: epoch milliseconds, ISO-8601 stamps and tumbling windows (UTC)."""
+"""Time helpers: epoch milliseconds and ISO-8601 stamps to UTC timestamps."""
 
 from __future__ import annotations
 
@@ -18,14 +18,3 @@ def millis_to_timestamp(ms: Column) -> Column:
 def iso_to_timestamp(text: Column) -> Column:
     """An ISO-8601 stamp (with or without offset) to a timestamp; null when unparsable."""
     return text.try_cast("timestamp")
-
-
-def window_start(ts: Column, seconds: int) -> Column:
-    """Start of the tumbling ``seconds``-long window holding ``ts`` (start inclusive)."""
-    micros = F.unix_micros(ts)
-    width = seconds * 1_000_000
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
-
-
-def add_seconds(ts: Column, seconds: int | float) -> Column:
-    return ts + F.make_dt_interval(secs=F.lit(seconds))

@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.numeric import (exact_decimal, from_units, population_variance_units,
-                                        rounded_ratio_units, round_half_up, stddev_from_variance_units,
-                                        to_units, variance_exceeds)
-from tickwise.functions.time import add_seconds
+                                        rounded_ratio_units, stddev_from_variance_units, to_units,
+                                        variance_exceeds)
 
 TRADE_WINDOW_SECONDS = 60
 SPREAD_WINDOW_SECONDS = 30
