@@ -2,9 +2,10 @@
 
 A window's baseline is the same symbol's windows that start in the preceding
 five minutes, itself excluded; missing windows simply do not count. The frame
-is a range window per (symbol, window length) over the metric table, whose
-rows are already one per window: a symbol's partition grows with the time
-span covered, not with its trading volume.
+is a range window per (symbol, window length, hour bucket): each bucket also
+receives a read-only copy of the previous bucket's last five minutes, so every
+frame is complete while no partition holds more than an hour and five minutes
+of one symbol's windows, however much of the table one symbol holds.
 """
 
 from __future__ import annotations
@@ -20,11 +21,26 @@ VOLATILITY_MULTIPLIER = 2.0
 SPREAD_MULTIPLIER = 3.0
 
 
+BUCKET_SECONDS = 3600
+
+
 def _trailing(keys: list[str], seconds: int = BASELINE_SECONDS) -> Window:
-    return (Window.partitionBy(*keys).orderBy(F.unix_micros(F.col("window_start")))
+    return (Window.partitionBy(*keys, "_bucket").orderBy(F.unix_micros(F.col("window_start")))
             .rangeBetween(-seconds * 1_000_000, -1))
 
 
+def with_halo(df: DataFrame, seconds: int = BASELINE_SECONDS, bucket: int = BUCKET_SECONDS) -> DataFrame:
+    """Rows tagged with their hour ``_bucket`` (``_own`` true), plus copies of each bucket's last
+    ``seconds`` tagged with the next bucket (``_own`` false), which only serve as frame members."""
+    assert seconds < bucket
+    start = F.unix_seconds(F.col("window_start"))
+    b = F.floor(start / F.lit(bucket))
+    own = df.withColumn("_bucket", b).withColumn("_own", F.lit(True))
+    halo = (df.filter(start - F.floor(start / F.lit(bucket)) * F.lit(bucket) >= F.lit(bucket - seconds))
+            .withColumn("_bucket", b + 1).withColumn("_own", F.lit(False)))
+    return own.unionByName(halo)
+
+
 def _exceeds_mean(value: str, keys: list[str], multiplier: float, seconds: int) -> tuple:
     """(baseline mean as double, exact ``value * count > multiplier * sum`` flag) over the trailing frame."""
     frame = _trailing(keys, seconds)
@@ -43,16 +59,20 @@ def volume_spikes(trade_m: DataFrame, multiplier: float = VOLUME_MULTIPLIER,
                   seconds: int = BASELINE_SECONDS) -> DataFrame:
     """Flag windows whose volume exceeds ``multiplier`` times the trailing mean volume."""
     baseline, flag = _exceeds_mean("total_volume", ["symbol", "window_seconds"], multiplier, seconds)
-    return trade_m.select("window_start", "symbol", "window_seconds",
-                          baseline.alias("baseline"), flag.alias("volume_spike"))
+    return (with_halo(trade_m, seconds)
+            .select("window_start", "symbol", "window_seconds", "_own",
+                    baseline.alias("baseline"), flag.alias("volume_spike"))
+            .filter("_own").drop("_own"))
 
 
 def relative_volatility(trade_m: DataFrame, multiplier: float = VOLATILITY_MULTIPLIER,
                         seconds: int = BASELINE_SECONDS) -> DataFrame:
     """Flag windows whose deviation exceeds ``multiplier`` times the trailing mean deviation."""
     baseline, flag = _exceeds_mean("price_stddev", ["symbol", "window_seconds"], multiplier, seconds)
-    return trade_m.select("window_start", "symbol", "window_seconds",
-                          baseline.alias("baseline"), flag.alias("relative_alert"))
+    return (with_halo(trade_m, seconds)
+            .select("window_start", "symbol", "window_seconds", "_own",
+                    baseline.alias("baseline"), flag.alias("relative_alert"))
+            .filter("_own").drop("_own"))
 
 
 def relative_spread(spread_m: DataFrame, multiplier: float = SPREAD_MULTIPLIER,
@@ -67,7 +87,7 @@ def relative_spread(spread_m: DataFrame, multiplier: float = SPREAD_MULTIPLIER,
     lo = F.element_at(F.col("_vals"), ((n + 1) / 2).cast("int"))
     hi = F.element_at(F.col("_vals"), (n / 2).cast("int") + 1)
     median = F.when(n > 0, ((lo + hi) / F.lit(2)).cast("decimal(21,9)"))
-    return (spread_m.withColumn("_vals", values)
+    return (with_halo(spread_m, seconds).withColumn("_vals", values).filter("_own")
             .select("window_start", "symbol", median.alias("baseline"), "avg_spread")
             .select("window_start", "symbol", "baseline",
                     F.coalesce(F.col("avg_spread") > exact_decimal(multiplier) * F.col("baseline"),
