@@ -87,14 +87,24 @@ def carried_prices(stats: DataFrame) -> DataFrame:
 
     Each price change covers the seconds up to the next change of the same
     symbol (or the last second of the feed), so the expansion is exactly as
-    large as the snapshot output it feeds.
+    large as the snapshot output it feeds. The next change is found within
+    (symbol, day) partitions, falling back to the first change of the
+    symbol's next active day from a per-day summary, so no partition holds
+    more than one day of one symbol.
     """
-    changes = stats.filter(F.col("last_price").isNotNull()).select("second", "symbol", "last_price")
+    changes = (stats.filter(F.col("last_price").isNotNull())
+               .select("second", "symbol", "last_price", F.to_date("second").alias("_day")))
     last_second = stats.agg(F.max("second")).scalar()
-    nxt = F.lead("second").over(Window.partitionBy("symbol").orderBy("second"))
-    spans = (changes.withColumn("next", nxt)
+    days = changes.groupBy("symbol", "_day").agg(F.min("second").alias("_first"))
+    later = days.select("symbol", "_day", F.lead("_first").over(
+        Window.partitionBy("symbol").orderBy("_day")).alias("_next_day_first"))
+    nxt = F.lead("second").over(Window.partitionBy("symbol", "_day").orderBy("second"))
+    spans = (changes.withColumn("_next", nxt).join(later, ["symbol", "_day"])
              .select("symbol", "last_price",
-                     F.sequence("second", F.coalesce(F.col("next") - _second(), last_second), _second()).alias("s")))
+                     F.sequence("second",
+                                F.coalesce(F.col("_next") - _second(), F.col("_next_day_first") - _second(),
+                                           last_second),
+                                _second()).alias("s")))
     return spans.select(F.explode("s").alias("second"), "symbol", F.col("last_price").alias("price"))
 
 
