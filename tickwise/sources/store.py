@@ -50,17 +50,22 @@ def write_attempt(df: DataFrame, store: str, batch_id: int, partition_cols: list
 
 
 def write_batch(df: DataFrame, store: str, batch_id: int, time_col: str,
-                sort_cols: list[str] | None = None) -> str:
+                sort_cols: list[str] | None = None, balanced: bool = True) -> str:
     """Write ``df`` as batch ``batch_id`` of ``store``, partitioned by the day of ``time_col``.
 
-    Rows are range-partitioned on (day, ``sort_cols``): write tasks stay
-    balanced however many rows one day or symbol holds, and every file covers
-    one sorted slice of a day. Writing the same batch id again adds a newer
-    attempt that supersedes the earlier one, so retries are idempotent.
+    With ``balanced`` rows are range-partitioned on (day, ``sort_cols``):
+    write tasks stay balanced however many rows one day or symbol holds, and
+    every file covers one sorted slice of a day (one sampling pass per write).
+    Without it rows are hashed on (day, first sort column), which suits small
+    writes such as per-trigger metric revisions. Writing the same batch id
+    again adds a newer attempt that supersedes the earlier one, so retries are
+    idempotent.
     """
     sort_cols = sort_cols or ["symbol", time_col]
     out = df.withColumn(DAY_COLUMN, day_of(F.col(time_col)))
-    ordered = out.repartitionByRange(DAY_COLUMN, *sort_cols).sortWithinPartitions(DAY_COLUMN, *sort_cols)
+    spread = (out.repartitionByRange(DAY_COLUMN, *sort_cols) if balanced
+              else out.repartition(DAY_COLUMN, sort_cols[0]))
+    ordered = spread.sortWithinPartitions(DAY_COLUMN, *sort_cols)
     return write_attempt(ordered, store, batch_id, [DAY_COLUMN])
 
 

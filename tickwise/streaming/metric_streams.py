@@ -54,7 +54,8 @@ def upsert_sink(metric_store: str, after: Callable[[DataFrame, int], None] | Non
     """A ``foreachBatch`` function writing each revision batch as its own, replaceable store batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(batch, metric_store, batch_id, "window_start")
+        # One row per revised window: small, and a hot symbol adds only its few revised windows.
+        store.write_batch(batch, metric_store, batch_id, "window_start", balanced=False)
         if after is not None:
             after(batch, batch_id)
 
