@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.llm.exact_duplicates import exact_duplicates
+from tickwise.llm.languages import fit_languages, identify_languages
 from tickwise.llm.mixing import mix_sources
 from tickwise.llm.near_duplicates import near_duplicates
+from tickwise.llm.packing import pack_documents
+from tickwise.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def vocabulary_path() -> str:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def _fold(folds: int) -> Column:
+    """The part of the documents that a doc_id belongs to, for tests on documents that a model hasn't seen."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def mix_by_weight(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mixture of all sources takes."""
     _, documents = mix_sources(_table(spark, root, "documents"))
@@ -27,3 +43,23 @@ def drop_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """For each document its group of near duplicates, by shingles of two words."""
     return near_duplicates(_table(spark, root, "documents"), words=2)
+
+
+def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in training sequences of 2048 tokens."""
+    return pack_documents(_table(spark, root, "documents"), vocabulary_path())
+
+
+def score_toxic(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic each document is; a quarter of the labels is held out."""
+    docs = _table(spark, root, "documents")
+    model = fit_toxicity(docs, _table(spark, root, "labels").filter(_fold(4) != 2))
+    return score_toxicity(docs, model).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def name_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's language; a fifth of the known languages is held out."""
+    docs = _table(spark, root, "documents")
+    model = fit_languages(docs.filter(_fold(5) != 0))
+    return identify_languages(docs, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import connected_components
-from tickwise.llm.text_arrays import WHITE_SPACE, SpanHasher, mix, spans, text_slices, utf8
+from tickwise.llm.text_arrays import WHITE_SPACE, SpanHasher, distinct_pairs, mix, spans, text_slices, utf8
 from tickwise.session import checkpoint_root
 
 COORDINATES = 40
@@ -60,11 +60,8 @@ def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
         shingles = np.where(place + k < counts[rows], mix(shingles + np.uint64(k + 1)) ^ hashes[at], shingles)
     kept = place < np.maximum(counts[rows] - words + 1, 1)
     rows, shingles = rows[kept], shingles[kept]
-    order = np.lexsort((shingles, rows))
-    rows, shingles = rows[order], shingles[order]
-    new = np.ones(len(rows), dtype=bool)
-    new[1:] = (rows[1:] != rows[:-1]) | (shingles[1:] != shingles[:-1])
-    return shingles[new], np.searchsorted(rows[new], np.arange(len(column) + 1))
+    rows, shingles, _ = distinct_pairs(rows, shingles)
+    return shingles, np.searchsorted(rows, np.arange(len(column) + 1))
 
 
 def _signed(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
