@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.llm.archives import archive_folder, read_archives, write_archives
 from tickwise.llm.exact_duplicates import exact_duplicates
+from tickwise.llm.fingerprints import fingerprint_documents
 from tickwise.llm.languages import fit_languages, identify_languages
 from tickwise.llm.mixing import mix_sources
 from tickwise.llm.near_duplicates import near_duplicates
@@ -63,3 +65,14 @@ def name_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     model = fit_languages(docs.filter(_fold(5) != 0))
     return identify_languages(docs, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def fingerprint_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's fingerprint, and how much of it stays when half of the text is replaced."""
+    return fingerprint_documents(_table(spark, root, "documents"))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to archives and list the records that the archives hold."""
+    report = write_archives(_table(spark, root, "pages"), archive_folder(spark))
+    return read_archives(report).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
