@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.archives import archive_folder, read_archives, write_archives
+from tickwise.llm.chat import format_chats
 from tickwise.llm.exact_duplicates import exact_duplicates
 from tickwise.llm.fingerprints import fingerprint_documents
 from tickwise.llm.languages import fit_languages, identify_languages
 from tickwise.llm.mixing import mix_sources
 from tickwise.llm.near_duplicates import near_duplicates
 from tickwise.llm.packing import pack_documents
+from tickwise.llm.token_counts import count_tokens
 from tickwise.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
 
@@ -21,9 +23,9 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def vocabulary_path() -> str:
-    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(folds: int) -> Column:
@@ -76,3 +78,13 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages to archives and list the records that the archives hold."""
     report = write_archives(_table(spark, root, "pages"), archive_folder(spark))
     return read_archives(report).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def render_chats(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation as legal turns, with their text as a model is trained on it."""
+    return format_chats(_table(spark, root, "conversations"))
+
+
+def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How many words and unigram tokens each document has."""
+    return count_tokens(_table(spark, root, "documents"), vocabulary_path("piece_bpe_32k.model"))
