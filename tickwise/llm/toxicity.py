@@ -25,6 +25,8 @@ from tickwise.llm.text_arrays import SpanHasher, distinct_pairs, mix, spans, tex
 TRAINING_DOCUMENTS = 6000
 TRAINING_BYTES = 200_000
 VOTERS = 400
+#: A term is considered if at least so many toxic documents have it.
+LEAST_TOXIC = 4
 #: Voters with a higher correlation within a class count as repeats of each other.
 SAME_VOTE = 0.5
 THRESHOLD = 0.3
@@ -70,21 +72,16 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def choose_voters(rows: np.ndarray, terms: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The terms that are tied to toxic documents more firmly than chance would tie the best of so many."""
-    seen, names, _ = distinct_pairs(rows, terms)
-    kinds, number = np.unique(names, return_inverse=True)
-    bad = toxic[seen]
-    inside, every = np.bincount(number, bad), np.bincount(number).astype(float)
-    share = toxic.mean()
+def choose_voters(inside: np.ndarray, every: np.ndarray, share: float) -> np.ndarray:
+    """The places of terms that are tied to toxic documents more firmly than chance would tie the best of so many.
+
+    ``inside`` and ``every`` count the toxic documents and all documents with a term; ``share`` of all are toxic.
+    """
     expected = every * share
-    with np.errstate(divide="ignore", invalid="ignore"):
-        surprise = 2 * (inside * np.log(inside / expected)
-                        + np.where(every > inside, (every - inside) * np.log((every - inside) / (every - expected)), 0))
-    usual = every >= 4
-    firm = usual & (inside > expected) & (surprise > 2 * np.log(max(usual.sum(), 2)))
-    best = np.flatnonzero(firm)[np.argsort(-surprise[firm], kind="stable")[:VOTERS]]
-    return np.sort(kinds[best])
+    clean = np.maximum(every - inside, 1e-9)
+    surprise = 2 * (inside * np.log(inside / expected) + clean * np.log(clean / (every - expected)))
+    firm = np.flatnonzero((inside > expected) & (surprise > 2 * np.log(max(len(inside), 2)) + 2))
+    return np.sort(firm[np.argsort(-surprise[firm], kind="stable")[:VOTERS]])
 
 
 def label_model(votes: np.ndarray, first_guess: np.ndarray, rounds: int = 20) -> np.ndarray:
@@ -128,6 +125,22 @@ def _fit_linear(votes: np.ndarray, target: np.ndarray, penalty: float = 0.05) ->
     return weights
 
 
+def _document_terms(sample: pa.Table, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(row, term) once for each document that has it; of ``wanted`` terms, (row, place in wanted)."""
+    rows, terms, before = [np.empty(0, np.int64)], [np.empty(0, np.uint64 if wanted is None else np.int64)], 0
+    for part in text_slices(sample.to_batches()):
+        inside, found = _terms(part.column("text"))
+        if wanted is not None:
+            at = np.minimum(np.searchsorted(wanted, found), max(len(wanted) - 1, 0))
+            hit = wanted[at] == found if len(wanted) else np.zeros(len(found), dtype=bool)
+            inside, found = inside[hit], at[hit]
+        inside, found, _ = distinct_pairs(inside, found)
+        rows.append(inside + before)
+        terms.append(found)
+        before += part.num_rows
+    return np.concatenate(rows), np.concatenate(terms)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on the labelled documents: ``docs(doc_id, text)``, ``labels(doc_id, toxic)``.
 
@@ -144,19 +157,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     share = toxic.mean()
     if share in (0, 1):
         return ToxicityModel(nothing.terms, nothing.weights, -30.0 if share == 0 else 30.0)
-    rows, terms, before = [], [], 0
-    for part in text_slices(sample.to_batches()):
-        inside, found, _ = distinct_pairs(*_terms(part.column("text")))
-        rows.append(inside + before)
-        terms.append(found)
-        before += part.num_rows
-    rows, terms = np.concatenate(rows), np.concatenate(terms)
-    voters = choose_voters(rows, terms, toxic)
-    votes = np.zeros((len(toxic), len(voters)))
-    if len(voters):
-        at = np.minimum(np.searchsorted(voters, terms), len(voters) - 1)
-        hit = voters[at] == terms
-        votes[rows[hit], at[hit]] = 1
+    bad = sample.filter(pc.equal(sample["_toxic"], 1))
+    _, terms = _document_terms(bad)
+    terms, uses = np.unique(terms, return_counts=True)
+    terms = terms[uses >= LEAST_TOXIC]
+    rows, places = _document_terms(sample, terms)
+    chosen = choose_voters(np.bincount(places, toxic[rows], len(terms)),
+                           np.bincount(places, minlength=len(terms)).astype(float), share)
+    votes = np.zeros((len(toxic), len(terms)), dtype=bool)
+    votes[rows, places] = True
+    votes, voters = votes[:, chosen].astype(float), terms[chosen]
     weights = _fit_linear(votes, label_model(votes, toxic))
     return ToxicityModel(voters, weights[:-1], float(weights[-1]))
 
