@@ -26,7 +26,7 @@ from tickwise.session import work_folder
 DICTIONARY_BYTES = 112_640
 #: The dictionary is built from at most this many pages of up to so many bytes each.
 SAMPLE_PAGES = 2000
-SAMPLE_PAGE_BYTES = 65_536
+SAMPLE_PAGE_BYTES = 32_768
 #: Smaller payloads are archived in full each time.
 REVISIT_BYTES = 1000
 FILE_BYTES = 256 << 20
@@ -73,9 +73,12 @@ def parse_record(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
 
 def build_dictionary(pages: DataFrame) -> bytes:
     """A Zstandard dictionary from a bounded sample of pages; empty if they are too few or too small for one."""
-    sample = (pages.filter(F.octet_length("html").between(1, SAMPLE_PAGE_BYTES)).select("page_id", "html")
-              .withColumn("_drawn", F.xxhash64("page_id")).orderBy("_drawn", "page_id").limit(SAMPLE_PAGES))
-    records = [warc_record(r.page_id, None, r.html.encode(), "", None) for r in sample.select("page_id", "html").collect()]
+    # Ids are drawn first: only the chosen pages are brought to the driver.
+    drawn = (pages.filter(F.octet_length("html").between(1, SAMPLE_PAGE_BYTES)).select(F.col("page_id").alias("_drawn"))
+             .distinct().orderBy(F.xxhash64("_drawn"), "_drawn").limit(SAMPLE_PAGES))
+    sample = (pages.join(F.broadcast(drawn), F.col("page_id") == F.col("_drawn"), "left_semi")
+              .select("page_id", "html").limit(SAMPLE_PAGES).toArrow().to_pylist())
+    records = [warc_record(r["page_id"], None, (r["html"] or "").encode(), "", None) for r in sample]
     try:
         return zstandard.train_dictionary(min(DICTIONARY_BYTES, sum(map(len, records)) // 10), records).as_bytes()
     except (zstandard.ZstdError, ValueError):
