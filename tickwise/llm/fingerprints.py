@@ -147,7 +147,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     path = work_folder(spark, "fingerprints")
     order = ["doc_id", "text"]
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-     .repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_in_order, _RESULT + ", edge string")
+     .repartitionByRange("doc_id").sortWithinPartitions(*order).mapInArrow(_in_order, _RESULT + ", edge string")
      .withColumn("place", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path))
     rows = spark.read.parquet(path)
     # Edges alternate: the first and the last text of the first range, of the second, and so on.
