@@ -53,7 +53,9 @@ def _phrases(names: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarra
         bit = _lowest_bit(symbols ^ before)
         symbols = 2 * bit + ((symbols >> bit) & np.uint64(1))
     begins = first.copy()
-    begins[1:-1] |= (symbols[1:-1] < symbols[:-2]) & (symbols[1:-1] <= symbols[2:])
+    after = np.append(symbols[1:], np.uint64(99))
+    after[:-1][first[1:]] = 99  # what another row holds doesn't count
+    begins[1:] |= (symbols[1:] < symbols[:-1]) & (symbols[1:] <= after[1:])
     start = np.flatnonzero(begins)
     place = np.arange(len(names)) - np.repeat(start, np.diff(np.append(start, len(names))))
     return mix(np.add.reduceat(mix(names + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), start)), rows[start]
