@@ -18,8 +18,10 @@ def _col(c: Column | str) -> Column:
 def parse_object(text: Column | str) -> Column:
     """The text as a VARIANT when it is one valid JSON object, else null."""
     text = _col(text)
-    parsed = F.try_parse_json(text)
-    return F.when(F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")) & parsed.isNotNull(), parsed)
+    # Inside brackets, anything behind the object makes the text invalid or a second element.
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")) & alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def is_object(text: Column | str) -> Column:
@@ -33,6 +35,18 @@ def field(payload: Column, name: str, type_: str = "string") -> Column:
     return F.try_variant_get(payload, f"$['{name}']", type_)
 
 
+def whole_number(payload: Column, name: str) -> Column:
+    """Member ``name`` as a long when it is written as a whole number, else null."""
+    text = field(payload, name)
+    return F.when(F.regexp_like(text, F.lit(r"^-?[0-9]+$")), text.try_cast("bigint"))
+
+
+def true_or_false(payload: Column, name: str) -> Column:
+    """Member ``name`` when it is a JSON boolean, else null."""
+    value = field(payload, name, "variant")
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", field(payload, name, "boolean"))
+
+
 def text_field(payload: Column, name: str) -> Column:
     """Member ``name`` as text: strings unquoted, other values as JSON text, null when absent."""
     return field(payload, name, "string")

@@ -48,26 +48,55 @@ def exact_decimal(value: float | int | str) -> Column:
     return F.lit(Decimal(repr(value) if isinstance(value, float) else str(value)))
 
 
-def population_variance_units(n: Column, sum_units: Column, sum_sq_units: Column) -> Column:
-    """n * sum(x^2) - sum(x)^2 over 1e-8 units, exact in ``decimal(38,0)``; null on overflow.
+HIGH = Decimal(10) ** 10
 
-    The population variance is this value / (n^2 * 1e16).
-    """
-    n_dec = n.cast("decimal(20,0)")
-    return F.try_subtract(F.try_multiply(n_dec, sum_sq_units), F.try_multiply(sum_units, sum_units))
+
+def split_units(price: Column) -> tuple[Column, Column]:
+    """A price in 1e-8 units as (high, low), with high * 1e10 + low; products of the parts can't overflow."""
+    high = F.floor(price * F.lit(Decimal("0.01"))).cast("decimal(13,0)")
+    return high, (to_units(price) - high * F.lit(HIGH)).cast("decimal(11,0)")
+
+
+def _times(*factors: Column) -> Column:
+    product = factors[0].cast("decimal(38,0)")
+    for factor in factors[1:]:
+        product = F.try_multiply(product, factor.cast("decimal(38,0)")).cast("decimal(38,0)")
+    return product
 
 
-def stddev_from_variance_units(var_units: Column, n: Column) -> Column:
-    """Population standard deviation as a double from the exact variance numerator."""
-    return F.sqrt(F.greatest(var_units.cast("double"), F.lit(0.0))) / (n.cast("double") * F.lit(1e8))
+def _plus(*terms: Column) -> Column:
+    total = terms[0].cast("decimal(38,0)")
+    for term in terms[1:]:
+        total = F.try_add(total, term.cast("decimal(38,0)")).cast("decimal(38,0)")
+    return total
 
 
-def variance_exceeds(var_units: Column, n: Column, threshold: float) -> Column:
-    """Exactly whether the population standard deviation is above ``threshold``.
+def squared_deviation(n: Column, high: Column, low: Column, high_high: Column, high_low: Column,
+                      low_low: Column) -> tuple[Column, Column]:
+    """n^2 times the population variance in 1e-16 units, exact and as a double, from sums over split prices.
 
-    Compares n * sum(x^2) - sum(x)^2 with floor(threshold^2 * 1e16) * n^2 in
-    integers, which is exact because the left side is an integer.
+    The squares are taken about a whole number near the mean, so they stay small however many rows a window
+    has. The exact value is null beyond 38 digits, which only deviations of millions reach; the double holds there too.
     """
+    n = n.cast("decimal(20,0)")
+    center = F.floor(_plus(_times(high, F.lit(HIGH)), low).cast("double") / n.cast("double")).cast("decimal(38,0)")
+    top = F.floor(center.cast("double") / F.lit(1e10)).cast("decimal(38,0)")
+    rest = _plus(center, _times(top, F.lit(-HIGH)))
+    two = F.lit(Decimal(-2))
+    a = _plus(high_high, _times(two, top, high), _times(n, top, top))
+    b = _plus(high_low, _times(F.lit(Decimal(-1)), top, low), _times(F.lit(Decimal(-1)), rest, high), _times(n, top, rest))
+    c = _plus(low_low, _times(two, rest, low), _times(n, rest, rest))
+    shift = _plus(_times(_plus(high, _times(F.lit(Decimal(-1)), n, top)), F.lit(HIGH)),
+                  low, _times(F.lit(Decimal(-1)), n, rest))
+    exact = _plus(_times(n, _plus(_times(a, F.lit(HIGH), F.lit(HIGH)), _times(F.lit(2 * HIGH), b), c)),
+                  _times(F.lit(Decimal(-1)), shift, shift))
+    squares = a.cast("double") * F.lit(1e20) + b.cast("double") * F.lit(2e10) + c.cast("double")
+    rough = n.cast("double") * squares - shift.cast("double") * shift.cast("double")
+    return exact, F.coalesce(exact.cast("double"), rough)
+
+
+def deviation_exceeds(exact: Column, rough: Column, n: Column, threshold: float) -> Column:
+    """Whether the population deviation is above ``threshold``: exactly, where the exact value exists."""
     bound = (Decimal(repr(float(threshold))) ** 2 * Decimal(10) ** 16).to_integral_value(rounding="ROUND_FLOOR")
-    n_sq = F.try_multiply(n.cast("decimal(20,0)"), n.cast("decimal(20,0)"))
-    return var_units > F.try_multiply(F.lit(bound).cast("decimal(38,0)"), n_sq)
+    return F.coalesce(exact > _times(F.lit(bound), n, n),
+                      rough > F.lit(float(bound)) * n.cast("double") * n.cast("double"))

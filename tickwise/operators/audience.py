@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.text import initials
 
-# The matrix job broadcasts the signal list; it refuses lists longer than this.
-MAX_MATRIX_SIGNALS = 100_000
 
 
 def with_stored_order(df: DataFrame) -> DataFrame:
@@ -53,14 +51,10 @@ def member_group(members: DataFrame, groups: DataFrame) -> DataFrame:
 def group_signal_matrix(groups: DataFrame, signals: DataFrame) -> DataFrame:
     """Every (group, signal) pair with whether the group subscribes to the signal.
 
-    The output is by definition groups x signals; the signal list is a small
-    dimension, checked against ``MAX_MATRIX_SIGNALS`` before it is broadcast.
+    The result is all pairs by definition; Spark picks how to make them.
     """
-    n = signals.count()
-    if n > MAX_MATRIX_SIGNALS:
-        raise ValueError(f"signal list of {n} rows is too large for a group-signal matrix")
-    sig = F.broadcast(signals.select(F.col("id").alias("signal_id")))
-    grid = groups.select(F.col("id").alias("group_id"), "signal_ids").join(sig, F.lit(True))
+    grid = groups.select(F.col("id").alias("group_id"), "signal_ids").crossJoin(
+        signals.select(F.col("id").alias("signal_id")))
     return grid.select("group_id", "signal_id",
                        F.coalesce(F.array_contains("signal_ids", F.col("signal_id")), F.lit(False)).alias("subscribed"))
 

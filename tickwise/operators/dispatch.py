@@ -17,13 +17,9 @@ DEFAULT_SIGNAL_NAME = "Custom Alert"
 HISTORY_LIMIT = 200
 
 # The message page: signal name as the heading, a greeting, then the message.
-_PAGE = ("<!DOCTYPE html>\n<html><head><meta charset=\"utf-8\"><title>%s</title></head>\n"
-         "<body style=\"font-family:Arial,sans-serif;background:#111;color:#eee;\">\n"
-         "<h2 style=\"color:#F97316;\">Signal Alert: %s</h2>\n"
-         "<p>Hi %s,</p>\n"
-         "<p style=\"white-space:pre-wrap;\">%s</p>\n"
-         "<hr/><p style=\"font-size:12px;color:#888;\">You receive this alert as a member of the community.</p>\n"
-         "</body></html>")
+_PAGE = ("<!DOCTYPE html>\n<html lang=\"en\"><head><meta charset=\"utf-8\"><title>%s</title></head>\n"
+         "<body>\n<h1>%s</h1>\n<p>Dear %s,</p>\n<pre>%s</pre>\n"
+         "<footer>You follow this signal through one of your groups.</footer>\n</body></html>")
 
 
 def signal_label(signal_name: Column) -> Column:

@@ -24,8 +24,7 @@ def parsed_frames(frames: DataFrame) -> DataFrame:
     """Frames that are JSON objects, with ``_frame`` (parsed) and ``_data`` (payload variant)."""
     parsed = frames.withColumn("_frame", parse_object("frame")).filter(F.col("_frame").isNotNull())
     data = field(F.col("_frame"), "data", "variant")
-    has_data = data.isNotNull() & ~F.coalesce(F.is_variant_null(data), F.lit(False))
-    return parsed.withColumn("_data", F.when(has_data, data).otherwise(F.col("_frame")))
+    return parsed.withColumn("_data", F.coalesce(data, F.col("_frame")))
 
 
 def stream_name() -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.json import parse_object, text_field
 from tickwise.functions.numeric import to_price
 from tickwise.operators.dashboard import ts
+from tickwise.functions.time import millis_to_timestamp
 from tickwise.sources.bus import POSITION, TOPICS, TRADES_TOPIC, topic_records
 
 LIVE_TIMEOUT_SECONDS = 5
@@ -187,7 +188,8 @@ def feed_latency(records: DataFrame, seconds: int = 60) -> DataFrame:
     stamp = text_field(payload, "ingestion_timestamp").try_cast("timestamp")
     rows = (parsed.select(text_field(payload, "s").alias("symbol"), e_ms.alias("e_ms"), stamp.alias("stamp"),
                           "publish_time")
-            .filter(F.col("symbol").isNotNull() & F.col("e_ms").isNotNull() & F.col("stamp").isNotNull()))
+            .filter(F.col("symbol").isNotNull() & millis_to_timestamp(F.col("e_ms")).isNotNull()
+                    & F.col("stamp").isNotNull()))
     latency = (F.unix_micros("stamp") - F.col("e_ms") * 1000) / F.lit(1000.0)
     lag = (F.unix_micros("publish_time") - F.unix_micros("stamp")) / F.lit(1000.0)
     width = seconds * 1000

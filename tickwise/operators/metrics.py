@@ -14,9 +14,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.numeric import (exact_decimal, from_units, population_variance_units,
-                                        rounded_ratio_units, stddev_from_variance_units, to_units,
-                                        variance_exceeds)
+from tickwise.functions.numeric import (HIGH, deviation_exceeds, exact_decimal, from_units, rounded_ratio_units,
+                                        split_units, squared_deviation, to_units)
 
 TRADE_WINDOW_SECONDS = 60
 SPREAD_WINDOW_SECONDS = 30
@@ -38,20 +37,20 @@ def trade_sums(ticks: DataFrame, time_col: str = "event_time", seconds: int = TR
                price: str = "price", qty: str = "qty", window_col: str | None = None) -> DataFrame:
     """Exact per-window, per-symbol sums behind the trade metrics.
 
-    ``n`` counts every tick, ``n_p`` those with a price. ``sum_q_u``,
-    ``sum_pq_u``, ``sum_p_u`` and ``sum_p2_u`` are sums of sizes, notionals,
-    prices and squared prices in 1e-8 units (notional and squares in 1e-16).
+    ``n`` counts every tick, ``n_p`` those with a price. ``sum_q_u`` is the sum
+    of sizes in 1e-8 units. Prices are split into a high part ``h`` and a low
+    part ``l``, whose sums and sums of products hold for any price and number of ticks.
     """
-    p_u = to_units(F.col(price))
+    high, low = split_units(F.col(price))
     q_u = to_units(F.col(qty))
     window = F.col(window_col) if window_col else _window(time_col, seconds)
     return (ticks.groupBy(window.alias("w"), "symbol")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count(price).alias("n_p"),
                  F.sum(q_u).alias("sum_q_u"),
-                 F.sum(p_u * q_u).alias("sum_pq_u"),
-                 F.sum(p_u).alias("sum_p_u"),
-                 F.sum(p_u * p_u).alias("sum_p2_u"),
+                 F.sum(high * q_u).alias("sum_hq"), F.sum(low * q_u).alias("sum_lq"),
+                 F.sum(high).alias("sum_h"), F.sum(low).alias("sum_l"),
+                 F.sum(high * high).alias("sum_hh"), F.sum(high * low).alias("sum_hl"), F.sum(low * low).alias("sum_ll"),
                  F.max(price).alias("price_high"),
                  F.min(price).alias("price_low"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "*")
@@ -60,9 +59,12 @@ def trade_sums(ticks: DataFrame, time_col: str = "event_time", seconds: int = TR
 
 def vwap_places(places: int) -> Column:
     """VWAP rounded half away from zero to ``places`` decimals, from the exact sums."""
-    scale = 10 ** (8 - places)
-    den = F.col("sum_q_u") * F.lit(scale) if scale > 1 else F.col("sum_q_u")
-    return units_to_decimal(rounded_ratio_units(F.col("sum_pq_u"), den), places)
+    scale = Decimal(10) ** (8 - places)
+    q = F.col("sum_q_u").cast("decimal(38,0)")
+    whole = F.floor(F.try_divide(F.col("sum_hq"), q)).cast("decimal(13,0)")
+    rest = (F.col("sum_hq") - whole * q) * F.lit(HIGH) + F.col("sum_lq")
+    # Counted in 1e-8 units the whole part is a multiple of 1e10, so that rounding concerns the rest alone.
+    return units_to_decimal(whole * F.lit(HIGH / scale) + rounded_ratio_units(rest, q * F.lit(scale)), places)
 
 
 def units_to_decimal(units: Column, places: int) -> Column:
@@ -71,16 +73,19 @@ def units_to_decimal(units: Column, places: int) -> Column:
     return (units.cast("decimal(28,0)") * factor).cast(f"decimal(20,{places})")
 
 
+def _deviation() -> tuple[Column, Column]:
+    return squared_deviation(*map(F.col, ("n_p", "sum_h", "sum_l", "sum_hh", "sum_hl", "sum_ll")))
+
+
 def stddev_double() -> Column:
-    """Population standard deviation of price as a double, from the exact variance numerator."""
-    var_u = population_variance_units(F.col("n_p"), F.col("sum_p_u"), F.col("sum_p2_u"))
-    return F.when(F.col("n_p") > 0, stddev_from_variance_units(var_u, F.col("n_p")))
+    """Population standard deviation of price as a double."""
+    _, squares = _deviation()
+    return F.when(F.col("n_p") > 0, F.sqrt(F.greatest(squares, F.lit(0.0))) / (F.col("n_p").cast("double") * F.lit(1e8)))
 
 
 def stddev_above(threshold: float) -> Column:
-    """Exactly whether the population price deviation exceeds ``threshold``; false when undefined."""
-    var_u = population_variance_units(F.col("n_p"), F.col("sum_p_u"), F.col("sum_p2_u"))
-    return F.coalesce(F.when(F.col("n_p") > 0, variance_exceeds(var_u, F.col("n_p"), threshold)), F.lit(False))
+    """Whether the population price deviation exceeds ``threshold``; false when undefined."""
+    return F.coalesce(F.when(F.col("n_p") > 0, deviation_exceeds(*_deviation(), F.col("n_p"), threshold)), F.lit(False))
 
 
 def trade_metrics_from_sums(sums: DataFrame, seconds: int = TRADE_WINDOW_SECONDS,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.json import field, parse_object, text_field
+from tickwise.functions.json import parse_object, text_field, true_or_false, whole_number
 from tickwise.functions.numeric import to_price
 from tickwise.functions.time import iso_to_timestamp, millis_to_timestamp
 from tickwise.sources.bus import POSITION, QUOTES_TOPIC, TRADES_TOPIC, topic_records
@@ -43,16 +43,16 @@ def trade_fields() -> dict[str, Column]:
     kind = _trade_kind()
     is_trade = kind == F.lit("trade")
     return {
-        "event_time": millis_to_timestamp(field(_p(), "T", "bigint")),
+        "event_time": millis_to_timestamp(whole_number(_p(), "T")),
         "ingestion_timestamp": iso_to_timestamp(text_field(_p(), "ingestion_timestamp")),
         "symbol": text_field(_p(), "s"),
         "event_type": kind,
-        "trade_id": F.when(is_trade, field(_p(), "t", "bigint")).otherwise(field(_p(), "a", "bigint")),
+        "trade_id": F.when(is_trade, whole_number(_p(), "t")).otherwise(whole_number(_p(), "a")),
         "price": to_price(text_field(_p(), "p")),
         "quantity": to_price(text_field(_p(), "q")),
-        "is_buyer_maker": field(_p(), "m", "boolean"),
-        "first_trade_id": F.when(~is_trade, field(_p(), "f", "bigint")),
-        "last_trade_id": F.when(~is_trade, field(_p(), "l", "bigint")),
+        "is_buyer_maker": true_or_false(_p(), "m"),
+        "first_trade_id": F.when(~is_trade, whole_number(_p(), "f")),
+        "last_trade_id": F.when(~is_trade, whole_number(_p(), "l")),
     }
 
 
@@ -61,7 +61,7 @@ def quote_fields() -> dict[str, Column]:
     return {
         "ingestion_timestamp": iso_to_timestamp(text_field(_p(), "ingestion_timestamp")),
         "symbol": text_field(_p(), "s"),
-        "update_id": field(_p(), "u", "bigint"),
+        "update_id": whole_number(_p(), "u"),
         "best_bid_price": to_price(text_field(_p(), "b")),
         "best_bid_qty": to_price(text_field(_p(), "B")),
         "best_ask_price": to_price(text_field(_p(), "a")),
@@ -127,7 +127,7 @@ def parse_trade_ticks(records: DataFrame, distinct: bool = True) -> DataFrame:
     parsed = with_payload(_records_of(records, TRADES_TOPIC, distinct)).filter(_p().isNotNull())
     return (parsed.select(
         *POSITION,
-        millis_to_timestamp(field(_p(), "E", "bigint")).alias("event_time"),
+        millis_to_timestamp(whole_number(_p(), "E")).alias("event_time"),
         text_field(_p(), "s").alias("symbol"),
         text_field(_p(), "e").alias("kind"),
         to_price(text_field(_p(), "p")).alias("price"),

@@ -16,6 +16,8 @@ from tickwise.sources.tables import read_table
 NOW = "2025-03-10 01:30:00"
 RANGE_START = "2025-03-10 01:00:00"
 RANGE_END = "2025-03-10 01:30:00"
+# Notifications cover the whole capture.
+CAPTURE_START = "2025-03-09 22:30:00"
 CHART_SYMBOLS = ["KRLUSDT", "VEXUSDT", "MOAUSDT"]
 
 
@@ -106,7 +108,7 @@ def alert_states(spark: SparkSession, root: str, start: str = RANGE_START, end:
     return alerts.alert_states(evaluate_alerts(spark, root, start, end))
 
 
-def alert_notifications(spark: SparkSession, root: str, start: str = RANGE_START,
+def alert_notifications(spark: SparkSession, root: str, start: str = CAPTURE_START,
                         end: str = RANGE_END) -> DataFrame:
     """Timed firing and resolution messages per alert name."""
     return alerts.alert_notifications(alert_states(spark, root, start, end))
@@ -139,7 +141,7 @@ def route_alerts(spark: SparkSession, root: str) -> DataFrame:
                                   read_table(spark, root, "members"))
 
 
-def evaluate_and_notify_alerts(spark: SparkSession, root: str, start: str = RANGE_START,
+def evaluate_and_notify_alerts(spark: SparkSession, root: str, start: str = CAPTURE_START,
                                end: str = RANGE_END) -> DataFrame:
     """Evaluate both rules every 30 s, hold them for a minute and produce the notification rows.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -42,11 +43,10 @@ def _parse_file(upload_id: int, content: str) -> list[tuple]:
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(sys.maxsize)  # a field may be as long as its file
     for batch in batches:
-        rows: list[tuple] = []
         for upload_id, content in zip(batch["upload_id"], batch["content"]):
-            rows.extend(_parse_file(int(upload_id), content or ""))
-        yield pd.DataFrame(rows, columns=["upload_id", "row_no", "keys", "vals"])
+            yield pd.DataFrame(_parse_file(int(upload_id), content or ""), columns=["upload_id", "row_no", "keys", "vals"])
 
 
 def read_member_csv(uploads: DataFrame) -> DataFrame:

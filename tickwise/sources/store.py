@@ -33,6 +33,12 @@ def day_of(ts: Column) -> Column:
     return F.to_date(ts)
 
 
+def store_exists(spark: SparkSession, store: str) -> bool:
+    """Whether there is anything at ``store``, on any file system that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(store)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def attempt_path(store: str, batch_id: int) -> str:
     """A new folder for one write attempt of batch ``batch_id``; later attempts sort after earlier ones."""
     attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -21,7 +21,7 @@ from tickwise.sources import store
 
 
 def _existing(spark: SparkSession, folder: str, table: str, columns: list[str], batch_id: int) -> DataFrame | None:
-    if not os.path.exists(folder):
+    if not store.store_exists(spark, folder):
         return None
     rows = store.read_store(spark, folder, table)
     return rows.filter(F.col(store.BATCH_COLUMN) != batch_id).select(*columns, store.DAY_COLUMN)
