@@ -1,104 +1,82 @@
-"""A sequential model of the change log: each request applied one at a time, in order.
+"""What a log of edit requests leaves behind, worked out request by request.
 
-The model is the plain statement of the rules; the Spark jobs must agree with it.
+The rules are kept as tables of field names per entity. All three kinds of rows
+are added by one function, and all edits of a group's lists are one rule: who
+loses the id, and whether the target gains it.
 """
 
 from __future__ import annotations
 
 import json
 
-SIGNAL_DEFAULTS = {"enabled": True, "threshold_vol": 2.0, "threshold_spread": 3.0, "color": "#F97316"}
+NEEDED = {"member": ("name", "email"), "signal": ("symbol", "name", "ticker"), "group": ("name",)}
+UNIQUE = {"member": "email", "signal": "symbol", "group": "name"}
+OPTIONAL = {"member": {"tags": []},
+            "signal": {"enabled": True, "threshold_vol": 2.0, "threshold_spread": 3.0, "color": "#F97316"},
+            "group": {"color": "#ff6207"}}
+PATCHED = {"signal": tuple(OPTIONAL["signal"]), "group": ("name", "color", "signal_ids", "member_ids")}
 
 
-def _body(text):
-    if text is None:
-        return {}
+def fields_of(body: str | None) -> dict:
+    """The non-null members of a request body; a body that is no JSON object has none."""
     try:
-        value = json.loads(text)
+        found = json.loads(body or "null")
     except ValueError:
-        return {}
-    return value if isinstance(value, dict) else {}
+        found = None
+    return {k: v for k, v in found.items() if v is not None} if isinstance(found, dict) else {}
 
 
-def ordered(requests):
-    seen, out = set(), []
-    for r in sorted(requests, key=lambda r: (r["received_at"], r["request_id"])):
-        if r["request_id"] in seen:
-            continue
-        seen.add(r["request_id"])
-        out.append(r)
-    return out
+def added(entity: str, given: dict, present: dict) -> tuple[str, dict | None]:
+    """The status of an add request and the row that it makes."""
+    needed = {name: given.get(name) for name in NEEDED[entity]}
+    if {type(value) for value in needed.values()} != {str}:
+        return "invalid", None
+    unique = UNIQUE[entity]
+    if needed[unique].upper() in {row[unique].upper() for row in present.values()}:
+        return "duplicate", None
+    if entity == "signal":
+        needed["symbol"] = needed["symbol"].upper()
+    row = {name: given.get(name, usual) for name, usual in OPTIONAL[entity].items()} | needed
+    return "ok", row | ({"signal_ids": [], "member_ids": []} if entity == "group" else {})
+
+
+def relink(groups: dict, action: str, target: str, related: str) -> None:
+    """One edit of the groups' lists of signals or members."""
+    column = "signal_ids" if action.endswith("signal") else "member_ids"
+    losers = {"move_member": list(groups), "add_signal": []}.get(action, [target])
+    for group in losers:
+        groups[group][column] = [x for x in groups[group][column] if x != related]
+    if action in ("move_member", "add_signal") and related not in groups[target][column]:
+        groups[target][column] = [*groups[target][column], related]
 
 
 def run(requests, members, signals, groups, only=None):
-    """Apply ``requests`` (optionally only those whose (entity, action) is in ``only``)."""
-    members = [dict(m) for m in members]
-    signals = [dict(s) for s in signals]
-    groups = [{**g, "signal_ids": list(g["signal_ids"] or []), "member_ids": list(g["member_ids"] or [])}
-              for g in groups]
+    """Statuses by request id, and the rows of the three tables, after ``requests`` (of the kinds in ``only``)."""
+    lists = [{**g, "signal_ids": g["signal_ids"] or [], "member_ids": g["member_ids"] or []} for g in groups]
+    tables = {name: {row["id"]: dict(row) for row in rows}
+              for name, rows in (("member", members), ("signal", signals), ("group", lists))}
+    assert [len(t) for t in tables.values()] == [len(members), len(signals), len(groups)], "ids repeat"
+    first = {}
+    for request in sorted(requests, key=lambda r: (r["received_at"], r["request_id"])):
+        first.setdefault(request["request_id"], request)
     status = {}
-    for r in ordered(requests):
-        key = (r["entity"], r["action"])
-        if only is not None and key not in only:
+    for number, request in first.items():
+        entity, action, target = request["entity"], request["action"], request["target_id"]
+        if only is not None and (entity, action) not in only:
+            continue
+        rows, given = tables[entity], fields_of(request["body"])
+        if action == "add":
+            status[number], row = added(entity, given, rows)
+            if row:
+                rows[f"new-{number}"] = {"id": f"new-{number}", **row}
+            continue
+        status[number] = "ok" if target in rows else "not_found"
+        if target not in rows:
             continue
-        b = _body(r["body"])
-        rid, target, related = r["request_id"], r["target_id"], r["related_id"]
-        if key == ("member", "add"):
-            name, email = b.get("name"), b.get("email")
-            if not isinstance(name, str) or not isinstance(email, str):
-                status[rid] = "invalid"
-            elif any(m["email"].lower() == email.lower() for m in members):
-                status[rid] = "duplicate"
-            else:
-                status[rid] = "ok"
-                members.append({"id": f"new-{rid}", "name": name, "email": email, "tags": b.get("tags") or []})
-        elif key == ("signal", "add"):
-            sym, name, ticker = b.get("symbol"), b.get("name"), b.get("ticker")
-            if not all(isinstance(x, str) for x in (sym, name, ticker)):
-                status[rid] = "invalid"
-            elif any(s["symbol"].upper() == sym.upper() for s in signals):
-                status[rid] = "duplicate"
-            else:
-                status[rid] = "ok"
-                row = {"id": f"new-{rid}", "symbol": sym.upper(), "name": name, "ticker": ticker}
-                for k, v in SIGNAL_DEFAULTS.items():
-                    row[k] = b.get(k) if b.get(k) is not None else v
-                signals.append(row)
-        elif key == ("group", "add"):
-            name = b.get("name")
-            if not isinstance(name, str):
-                status[rid] = "invalid"
-            elif any(g["name"].lower() == name.lower() for g in groups):
-                status[rid] = "duplicate"
-            else:
-                status[rid] = "ok"
-                groups.append({"id": f"new-{rid}", "name": name, "color": b.get("color") or "#ff6207",
-                               "signal_ids": [], "member_ids": []})
+        if action == "delete":
+            del rows[target]
+        elif action == "patch":
+            rows[target].update({name: given[name] for name in PATCHED[entity] if name in given})
         else:
-            table = {"member": members, "signal": signals, "group": groups}[r["entity"]]
-            row = next((x for x in table if x["id"] == target), None)
-            if row is None:
-                status[rid] = "not_found"
-                continue
-            status[rid] = "ok"
-            action = r["action"]
-            if action == "delete":
-                table.remove(row)
-            elif action == "patch":
-                fields = (["enabled", "threshold_vol", "threshold_spread", "color"] if r["entity"] == "signal"
-                          else ["name", "color", "signal_ids", "member_ids"])
-                for f in fields:
-                    if b.get(f) is not None:
-                        row[f] = list(b[f]) if isinstance(b[f], list) else b[f]
-            elif action == "move_member":
-                for g in groups:
-                    g["member_ids"] = [m for m in g["member_ids"] if m != related]
-                row["member_ids"].append(related)
-            elif action == "remove_member":
-                row["member_ids"] = [m for m in row["member_ids"] if m != related]
-            elif action == "add_signal":
-                if related not in row["signal_ids"]:
-                    row["signal_ids"].append(related)
-            elif action == "remove_signal":
-                row["signal_ids"] = [s for s in row["signal_ids"] if s != related]
-    return status, members, signals, groups
+            relink(rows, action, target, request["related_id"])
+    return status, *(list(t.values()) for t in tables.values())

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -59,3 +60,12 @@ def test_metric_streams_keep_only_bounded_state(spark):
         dedups = [line for line in plan.splitlines() if "StreamingDeduplicate" in line]
         assert len(dedups) == 1 and "w#" in dedups[0] and "-T10000ms" in dedups[0]
         assert "EventTimeWatermark" in plan
+
+
+@pytest.mark.parametrize("job", [market.trade_metrics_batch, market.spread_metrics_batch, ingestion.normalize_trades,
+                                 ingestion.normalize_quotes, ingestion.reject_invalid_ticks, ingestion.mid_prices,
+                                 feed.message_rates, feed.latest_prices, feed.feed_latency, feed.feed_liveness])
+def test_json_text_is_never_shuffled(spark, job):
+    sections = formatted(job(spark, ROOT)).split("\n\n")
+    exchanges = [s for s in sections if re.match(r"\(\d+\) Exchange", s.strip())]
+    assert exchanges and not any("value#" in s for s in exchanges)

@@ -44,7 +44,7 @@ class Landing:
 def _typed(records: DataFrame, topic: str, fields: dict) -> DataFrame:
     parsed = with_payload(topic_records(records, [topic]))
     return parsed.select(*POSITION, *ARRIVAL_ORDER[:1], tick_reasons().alias("reasons"),
-                         *[c.alias(n) for n, c in fields.items()])
+                         *[c.alias(n) for n, c in fields.items()]).distinct()
 
 
 def typed_trades(records: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from tickwise.functions.json import parse_object, text_field
 from tickwise.functions.numeric import to_price
 from tickwise.operators.dashboard import ts
 from tickwise.functions.time import millis_to_timestamp
-from tickwise.sources.bus import POSITION, TOPICS, TRADES_TOPIC, topic_records
+from tickwise.sources.bus import POSITION, TRADES_TOPIC, topic_records
 
 LIVE_TIMEOUT_SECONDS = 5
 
@@ -37,14 +37,14 @@ def normalize_live_ticks(records: DataFrame, distinct: bool = True) -> DataFrame
     price text is not a number is dropped. With ``distinct`` each bus
     position counts once (streams deduplicate within their window instead).
     """
-    chosen = topic_records(records) if distinct else records.filter(F.col("topic").isin(list(TOPICS)))
-    parsed = chosen.withColumn("_p", parse_object("value")).filter(F.col("_p").isNotNull())
+    parsed = topic_records(records).withColumn("_p", parse_object("value")).filter(F.col("_p").isNotNull())
     payload = F.col("_p")
     symbol = F.upper(F.coalesce(_first_text(payload, ["s", "symbol"]), F.lit("UNKNOWN")))
     price = to_price(F.coalesce(_first_text(payload, ["p", "b", "price"]), F.lit("0")))
-    return (parsed.select(*POSITION, F.col("publish_time").alias("time"), symbol.alias("symbol"),
-                          price.alias("price"))
-            .filter(F.col("price").isNotNull()))
+    ticks = (parsed.select(*POSITION, F.col("publish_time").alias("time"), symbol.alias("symbol"),
+                           price.alias("price"))
+             .filter(F.col("price").isNotNull()))
+    return ticks.distinct() if distinct else ticks
 
 
 def message_rates(live: DataFrame) -> DataFrame:
@@ -186,10 +186,11 @@ def feed_latency(records: DataFrame, seconds: int = 60) -> DataFrame:
     payload = F.col("_p")
     e_ms = F.try_variant_get(payload, "$['E']", "bigint")
     stamp = text_field(payload, "ingestion_timestamp").try_cast("timestamp")
-    rows = (parsed.select(text_field(payload, "s").alias("symbol"), e_ms.alias("e_ms"), stamp.alias("stamp"),
-                          "publish_time")
+    rows = (parsed.select(*POSITION, text_field(payload, "s").alias("symbol"), e_ms.alias("e_ms"),
+                          stamp.alias("stamp"), "publish_time")
             .filter(F.col("symbol").isNotNull() & millis_to_timestamp(F.col("e_ms")).isNotNull()
-                    & F.col("stamp").isNotNull()))
+                    & F.col("stamp").isNotNull())
+            .distinct())
     latency = (F.unix_micros("stamp") - F.col("e_ms") * 1000) / F.lit(1000.0)
     lag = (F.unix_micros("publish_time") - F.unix_micros("stamp")) / F.lit(1000.0)
     width = seconds * 1000

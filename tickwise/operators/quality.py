@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.operators.ticks import reject_invalid_ticks
-from tickwise.sources.bus import POSITION, topic_records
 
 METRIC_KEY = ["window_start", "symbol", "window_seconds"]
 MEASURES = ["window_end", "trade_count", "total_volume", "vwap", "price_high", "price_low", "price_stddev",
@@ -15,10 +14,8 @@ MEASURES = ["window_end", "trade_count", "total_volume", "vwap", "price_high", "
 
 def quarantine_summary(records: DataFrame) -> DataFrame:
     """Rejected records per topic, failing column and hour of publish time."""
-    rejected = reject_invalid_ticks(records)
-    hours = topic_records(records).select(*POSITION, F.date_trunc("hour", "publish_time").alias("hour"))
-    return (rejected.join(hours, POSITION)
-            .select("topic", "hour", F.explode("reasons").alias("reason"))
+    return (reject_invalid_ticks(records, carry=("publish_time",))
+            .select("topic", F.date_trunc("hour", "publish_time").alias("hour"), F.explode("reasons").alias("reason"))
             .groupBy("topic", "hour", "reason").agg(F.count(F.lit(1)).alias("records")))
 
 

@@ -4,7 +4,8 @@ Trade payloads carry ``e`` kind, ``E`` event ms, ``s`` symbol, ``t`` (trade) or
 ``a`` (aggTrade) id, ``p``/``q`` price and size as text, ``T`` trade ms, ``m``
 buyer-is-maker, ``f``/``l`` id range and the ``ingestion_timestamp`` stamp.
 Quote payloads carry ``u`` update id, ``s``, ``b``/``B`` bid and size, ``a``/``A``
-ask and size, and the stamp. Every function here parses a payload once.
+ask and size, and the stamp. Every function here parses a payload once and drops
+re-delivered copies afterwards, when only the typed columns are left.
 """
 
 from __future__ import annotations
@@ -69,25 +70,22 @@ def quote_fields() -> dict[str, Column]:
     }
 
 
-def _select(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
-    return df.select(*keep, *[c.alias(n) for n, c in fields.items()])
+def _typed(records: DataFrame, topic: str, fields: dict[str, Column]) -> DataFrame:
+    parsed = with_payload(topic_records(records, [topic])).filter(_p().isNotNull())
+    return parsed.select(*POSITION, *[c.alias(n) for n, c in fields.items()]).distinct()
 
 
-def normalize_trades(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def normalize_trades(records: DataFrame) -> DataFrame:
     """Every distinct ``ticks.trades`` record that is a JSON object, typed as a trades row.
 
     Missing or mistyped fields become nulls; nothing is dropped here.
     """
-    keep = POSITION if keep is None else keep
-    parsed = with_payload(topic_records(records, [TRADES_TOPIC])).filter(_p().isNotNull())
-    return _select(parsed, keep, trade_fields())
+    return _typed(records, TRADES_TOPIC, trade_fields())
 
 
-def normalize_quotes(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def normalize_quotes(records: DataFrame) -> DataFrame:
     """Every distinct ``ticks.quotes`` record that is a JSON object, typed as a book-ticker row."""
-    keep = POSITION if keep is None else keep
-    parsed = with_payload(topic_records(records, [QUOTES_TOPIC])).filter(_p().isNotNull())
-    return _select(parsed, keep, quote_fields())
+    return _typed(records, QUOTES_TOPIC, quote_fields())
 
 
 def _reasons(checks: list[tuple[str, Column]]) -> Column:
@@ -107,46 +105,48 @@ def tick_reasons() -> Column:
             .otherwise(quote_reasons))
 
 
-def reject_invalid_ticks(records: DataFrame) -> DataFrame:
-    """Distinct tick records that cannot be landed, with the reasons in column order."""
-    parsed = with_payload(topic_records(records))
-    return (parsed.select(*POSITION, tick_reasons().alias("reasons"))
-            .filter(F.size("reasons") > 0))
+def reject_invalid_ticks(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct tick records that cannot be landed, with the reasons in column order.
 
-
-def _records_of(records: DataFrame, topic: str, distinct: bool) -> DataFrame:
-    """Records of one topic; each position once when ``distinct`` (streams deduplicate in their window)."""
-    return topic_records(records, [topic]) if distinct else records.filter(F.col("topic") == topic)
+    ``carry`` names further record columns to return.
+    """
+    parsed = with_payload(topic_records(records))
+    return (parsed.select(*POSITION, *carry, tick_reasons().alias("reasons"))
+            .filter(F.size("reasons") > 0).distinct())
 
 
-def parse_trade_ticks(records: DataFrame, distinct: bool = True) -> DataFrame:
-    """Metric ticks of distinct trade records with a symbol, timed by event time ``E``.
+def parse_trade_ticks(records: DataFrame, distinct: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Metric ticks of trade records with a symbol, timed by event time ``E``.
 
     Every kind is kept (``e`` as given); price and size are null unless finite numbers.
+    With ``distinct`` each bus position counts once; streams deduplicate in their window
+    instead. ``carry`` names further record columns to return.
     """
-    parsed = with_payload(_records_of(records, TRADES_TOPIC, distinct)).filter(_p().isNotNull())
-    return (parsed.select(
-        *POSITION,
+    parsed = with_payload(topic_records(records, [TRADES_TOPIC])).filter(_p().isNotNull())
+    found = (parsed.select(
+        *POSITION, *carry,
         millis_to_timestamp(whole_number(_p(), "E")).alias("event_time"),
         text_field(_p(), "s").alias("symbol"),
         text_field(_p(), "e").alias("kind"),
         to_price(text_field(_p(), "p")).alias("price"),
         to_price(text_field(_p(), "q")).alias("qty"))
         .filter(F.col("symbol").isNotNull()))
+    return found.distinct() if distinct else found
 
 
-def parse_quote_spreads(records: DataFrame, distinct: bool = True) -> DataFrame:
-    """Bid, ask and ``spread = ask - bid`` of distinct quote records with a symbol."""
-    parsed = with_payload(_records_of(records, QUOTES_TOPIC, distinct)).filter(_p().isNotNull())
+def parse_quote_spreads(records: DataFrame, distinct: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Bid, ask and ``spread = ask - bid`` of quote records with a symbol; options as for trades."""
+    parsed = with_payload(topic_records(records, [QUOTES_TOPIC])).filter(_p().isNotNull())
     bid = to_price(text_field(_p(), "b"))
     ask = to_price(text_field(_p(), "a"))
-    return (parsed.select(
-        *POSITION,
+    found = (parsed.select(
+        *POSITION, *carry,
         iso_to_timestamp(text_field(_p(), "ingestion_timestamp")).alias("ingestion_timestamp"),
         text_field(_p(), "s").alias("symbol"),
         bid.alias("bid"), ask.alias("ask"))
-        .filter(F.col("symbol").isNotNull())
-        .withColumn("spread", (F.col("ask") - F.col("bid")).cast("decimal(21,8)")))
+        .filter(F.col("symbol").isNotNull()))
+    return ((found.distinct() if distinct else found)
+            .withColumn("spread", (F.col("ask") - F.col("bid")).cast("decimal(21,8)")))
 
 
 def mid_prices(records: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import live, ticks, watermark
-from tickwise.sources.bus import ARRIVAL_ORDER, POSITION, TRADES_TOPIC, topic_records
+from tickwise.sources.bus import POSITION
 from tickwise.sources.tables import read_table
 
 NOW = "2025-03-10 01:30:00"
 
 
-def _live(spark: SparkSession, root: str) -> DataFrame:
-    return live.normalize_live_ticks(read_table(spark, root, "bus_records"))
+def _live(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
+    return live.normalize_live_ticks(read_table(spark, root, "bus_records"), distinct)
 
 
 def normalize_live_ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -27,8 +27,8 @@ def message_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Last positive price per symbol with its ticker."""
-    return live.latest_prices(_live(spark, root))
+    """Last positive price per symbol with its ticker; copies of a record don't change it."""
+    return live.latest_prices(_live(spark, root, distinct=False))
 
 
 def feed_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -59,6 +59,5 @@ def live_feed_monitor(spark: SparkSession, root: str) -> DataFrame:
 def watermarked_trade_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Trade counts and volume per window when records behind the 10-second watermark are dropped."""
     records = read_table(spark, root, "bus_records")
-    order = topic_records(records, [TRADES_TOPIC]).select(*POSITION, *ARRIVAL_ORDER[:1])
-    parsed = ticks.parse_trade_ticks(records).filter(F.col("event_time").isNotNull())
-    return watermark.watermarked_counts(parsed.join(order, POSITION))
+    parsed = ticks.parse_trade_ticks(records, carry=("publish_time",)).filter(F.col("event_time").isNotNull())
+    return watermark.watermarked_counts(parsed)

@@ -2,7 +2,9 @@
 
 A record's position ``(topic, bus_partition, bus_offset)`` identifies it; a
 consumer restart re-delivers blocks of records with identical content, so every
-job counts a position once.
+job counts a position once. Jobs first reduce a record to the few typed columns
+they need and then call ``distinct()`` on these and the position: copies are
+still equal, and the JSON text is never shuffled.
 """
 
 from __future__ import annotations
@@ -26,14 +28,9 @@ def read_bus_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.BUS_RECORDS).parquet(path)
 
 
-def distinct_positions(records: DataFrame) -> DataFrame:
-    """One row per bus position; re-delivered copies are identical, so any one is kept."""
-    return records.dropDuplicates(POSITION)
-
-
 def topic_records(records: DataFrame, topics: tuple[str, ...] | list[str] = TOPICS) -> DataFrame:
-    """Records of ``topics``, each position once. The topic filter reaches the Parquet scan."""
-    return distinct_positions(records.filter(F.col("topic").isin(list(topics))))
+    """Records of ``topics``, re-delivered copies included. The topic filter reaches the Parquet scan."""
+    return records.filter(F.col("topic").isin(list(topics)))
 
 
 def decode_bus_records(records: DataFrame, topics: tuple[str, ...] | list[str] = TOPICS) -> DataFrame:
@@ -43,14 +40,14 @@ def decode_bus_records(records: DataFrame, topics: tuple[str, ...] | list[str] =
     bus_partition, bus_offset order; it is computed by a range-partitioned
     prefix count, never in a single task.
     """
-    decodable = topic_records(records.filter(is_object("value")), topics)
-    return global_sequence(decodable, ["publish_time", "topic", "bus_partition", "bus_offset"], "seq").select(
-        "topic", "bus_partition", "bus_offset", "msg_key", "value", "publish_time", "seq")
+    decodable = (topic_records(records, topics).filter(is_object("value"))
+                 .select(*POSITION, "msg_key", "value", "publish_time").distinct())
+    return global_sequence(decodable, ["publish_time", *POSITION], "seq")
 
 
 def split_topics(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decodable, distinct trade records and quote records, as two frames."""
-    base = topic_records(records.filter(is_object("value")))
+    base = topic_records(records).filter(is_object("value")).distinct()
     return base.filter(F.col("topic") == TRADES_TOPIC), base.filter(F.col("topic") == QUOTES_TOPIC)
 
 
@@ -63,4 +60,4 @@ def classify_topics(records: DataFrame) -> DataFrame:
     kind = (F.when(~is_object("value"), F.lit(None))
             .when(F.col("topic") == TRADES_TOPIC, F.lit("trade"))
             .when(F.col("topic") == QUOTES_TOPIC, F.lit("quote")))
-    return distinct_positions(records).select(*POSITION, kind.cast("string").alias("kind"))
+    return records.select(*POSITION, kind.cast("string").alias("kind")).distinct()
