@@ -23,6 +23,7 @@ def formatted(df) -> str:
 def test_range_scan_prunes_days_and_pushes_predicates(spark):
     plan = formatted(landing.scan_trades_range(spark, ROOT))
     assert "PartitionFilters: [isnotnull(day" in plan and "(day#" in plan
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
     assert "GreaterThanOrEqual(event_time" in plan and "In(symbol, [KRLUSDT,VEXUSDT])" in plan
 
 

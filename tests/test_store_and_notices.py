@@ -4,10 +4,11 @@ import datetime as dt
 import os
 
 from tests.compare import spark_rows
-from tickwise.operators import alerts
+from tickwise.operators import alerts, landing
 from tickwise.session import work_folder
 from tickwise.sources import store
 from tickwise.sources.tables import read_table
+from tickwise.streaming.landing_stream import land_batch
 
 
 def test_compaction_keeps_the_current_view(spark):
@@ -44,3 +45,16 @@ def test_notifications_follow_the_episode(spark):
     fired = t0 + dt.timedelta(seconds=60)
     assert got == [("firing", fired + dt.timedelta(seconds=30), "Volatility Alert"),
                    ("resolved", fired + dt.timedelta(seconds=30 + 300), "Volatility Alert")]
+
+
+def test_a_new_stream_adds_to_the_stores_and_repeats_nothing(spark):
+    records = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), "bus_records")
+    middle = records.selectExpr("timestamp_micros(cast(avg(unix_micros(publish_time)) as bigint))").first()[0]
+    early, late = records.filter(records["publish_time"] < middle), records.filter(records["publish_time"] >= middle)
+    folder = work_folder(spark, "landing")
+    assert folder.startswith("file:")
+    land_batch(spark, early, folder, 0, "first")
+    land_batch(spark, late, folder, 0, "second")
+    land_batch(spark, early, folder, 1, "second")
+    landed = store.read_store(spark, os.path.join(folder, "trades"), "trades").drop("batch_id", "day")
+    assert spark_rows(landed) == spark_rows(landing.land_trades(records, None).inserted.select(*landed.columns))

@@ -54,9 +54,10 @@ def alert_state_updates(evaluations: DataFrame, hold_seconds: int = HOLD_SECONDS
 def start_alert_state_stream(evaluations: DataFrame, out_folder: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Emit alert states into ``out_folder``, one attempt folder per micro-batch write."""
+    run = store.stream_run(evaluations.sparkSession, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_attempt(batch, out_folder, batch_id)
+        store.write_attempt(batch, out_folder, batch_id, run=run())
 
     return (alert_state_updates(evaluations).writeStream.outputMode("append").foreachBatch(write)
             .option("checkpointLocation", checkpoint)
@@ -65,4 +66,5 @@ def start_alert_state_stream(evaluations: DataFrame, out_folder: str, checkpoint
 
 def alert_state_table(spark, out_folder: str) -> DataFrame:
     """Every emitted alert state (newest attempt of each micro-batch)."""
-    return store.read_attempts(spark, out_folder, STATE_OUTPUT, partition_cols=()).drop(store.BATCH_COLUMN)
+    return store.read_attempts(spark, out_folder, STATE_OUTPUT, partition_cols=()).drop(
+        store.BATCH_COLUMN, store.ATTEMPT_COLUMN)

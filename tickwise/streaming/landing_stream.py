@@ -3,7 +3,7 @@
 Each micro-batch is typed, validated and deduplicated against the stores (the
 first write of a key wins) and appended as its own batch folder; offsets are
 committed by the checkpoint only after the write, and a retried batch
-overwrites its folder, so replays change nothing. On Kafka, a batch closes at
+supersedes its earlier attempt, so replays change nothing. On Kafka, a batch closes at
 500 records or 2 seconds (``minOffsetsPerTrigger`` / ``maxTriggerDelay``).
 """
 
@@ -15,33 +15,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickwise import schemas
 from tickwise.operators import landing
 from tickwise.operators.ticks import QUOTE_COLUMNS, TRADE_COLUMNS
 from tickwise.sources import store
 
 
-def _existing(spark: SparkSession, folder: str, table: str, columns: list[str], batch_id: int) -> DataFrame | None:
-    if not store.store_exists(spark, folder):
-        return None
-    rows = store.read_store(spark, folder, table)
-    return rows.filter(F.col(store.BATCH_COLUMN) != batch_id).select(*columns, store.DAY_COLUMN)
+def _existing(spark: SparkSession, folder: str, table: str, columns: list[str], batch_id: int, run: str) -> DataFrame:
+    """Landed rows, but for those of an earlier attempt at this very batch."""
+    rows = store.read_attempts(spark, folder, schemas.TABLES[table])
+    same = (F.col(store.BATCH_COLUMN) == batch_id) & F.endswith(F.col(store.ATTEMPT_COLUMN), F.lit(f"_{run}"))
+    return rows.filter(~same).select(*columns, store.DAY_COLUMN)
 
 
-def land_batch(spark: SparkSession, records: DataFrame, root: str, batch_id: int) -> None:
-    """Land one batch of bus records into the trade and quote stores under ``root``."""
+def land_batch(spark: SparkSession, records: DataFrame, root: str, batch_id: int, run: str = "") -> None:
+    """Land one batch of stream ``run`` of bus records into the trade and quote stores under ``root``."""
     trades_dir = os.path.join(root, "trades")
     quotes_dir = os.path.join(root, "book_ticker")
-    trades = landing.land_trades(records, _existing(spark, trades_dir, "trades", TRADE_COLUMNS, batch_id))
-    quotes = landing.land_quotes(records, _existing(spark, quotes_dir, "book_ticker", QUOTE_COLUMNS, batch_id))
-    store.write_batch(trades.inserted, trades_dir, batch_id, "event_time")
-    store.write_batch(quotes.inserted, quotes_dir, batch_id, "ingestion_timestamp")
+    trades = landing.land_trades(records, _existing(spark, trades_dir, "trades", TRADE_COLUMNS, batch_id, run))
+    quotes = landing.land_quotes(records, _existing(spark, quotes_dir, "book_ticker", QUOTE_COLUMNS, batch_id, run))
+    store.write_batch(trades.inserted, trades_dir, batch_id, "event_time", run=run)
+    store.write_batch(quotes.inserted, quotes_dir, batch_id, "ingestion_timestamp", run=run)
     quarantine = trades.quarantined.unionByName(quotes.quarantined)
-    store.write_attempt(quarantine, os.path.join(root, "quarantine"), batch_id)
+    store.write_attempt(quarantine, os.path.join(root, "quarantine"), batch_id, run=run)
 
 
 def start_raw_landing(spark: SparkSession, bus: DataFrame, root: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Land the bus stream into day-partitioned trade and quote stores every 2 seconds."""
-    return (bus.writeStream.foreachBatch(lambda df, bid: land_batch(spark, df, root, bid))
+    run = store.stream_run(spark, checkpoint)
+    return (bus.writeStream.foreachBatch(lambda df, bid: land_batch(spark, df, root, bid, run()))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "2 seconds"})).start())

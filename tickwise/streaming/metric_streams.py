@@ -50,19 +50,19 @@ def spread_metric_updates(bus: DataFrame, multiplier: float = metrics.SPREAD_MUL
     return metrics.spread_metrics_from_sums(metrics.spread_sums(deduped, window_col="w"), multiplier)
 
 
-def upsert_sink(metric_store: str, after: Callable[[DataFrame, int], None] | None = None):
-    """A ``foreachBatch`` function writing each revision batch as its own, replaceable store batch."""
+def upsert_sink(metric_store: str, run: Callable[[], str], after: Callable[[DataFrame, int], None] | None = None):
+    """A ``foreachBatch`` function writing each revision batch of stream ``run`` as its own, replaceable store batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # One row per revised window: small, and a hot symbol adds only its few revised windows.
-        store.write_batch(batch, metric_store, batch_id, "window_start", balanced=False)
+        store.write_batch(batch, metric_store, batch_id, "window_start", balanced=False, run=run())
         if after is not None:
             after(batch, batch_id)
 
     return write
 
 
-def spike_refresher(spark: SparkSession, metric_store: str, flag_store: str,
+def spike_refresher(spark: SparkSession, metric_store: str, flag_store: str, checkpoint: str,
                     multiplier: float = baselines.VOLUME_MULTIPLIER,
                     seconds: int = baselines.BASELINE_SECONDS) -> Callable[[DataFrame, int], None]:
     """Re-evaluate trailing volume-spike flags of every window whose baseline range a batch revised.
@@ -70,7 +70,9 @@ def spike_refresher(spark: SparkSession, metric_store: str, flag_store: str,
     A revised window changes its own flag and the flags of the same symbol's
     windows starting up to ``seconds`` later. Only those symbols' stored
     windows around the revised range are read (the store is day-partitioned).
+    ``checkpoint`` is that of the metric stream.
     """
+    run = store.stream_run(spark, checkpoint)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         revised = batch.select("symbol", "window_seconds", "window_start")
@@ -89,7 +91,8 @@ def spike_refresher(spark: SparkSession, metric_store: str, flag_store: str,
                  .join(span, ["symbol", "window_seconds"])
                  .filter(F.col("window_start").between(F.col("lo"), F.col("hi") + lead))
                  .select("window_start", "symbol", "window_seconds", "volume_spike"))
-        store.write_attempt(flags.withColumn("day", F.to_date("window_start")), flag_store, batch_id, ["day"])
+        store.write_attempt(flags.withColumn("day", F.to_date("window_start")), flag_store, batch_id, ["day"],
+                            run())
 
     return refresh
 
@@ -99,7 +102,7 @@ def start_trade_metric_stream(bus: DataFrame, metric_store: str, checkpoint: str
                               after: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Start the trade-metric query: revisions every 10 s, upserted into ``metric_store``."""
     writer = (trade_metric_updates(bus).writeStream.outputMode("update")
-              .foreachBatch(upsert_sink(metric_store, after))
+              .foreachBatch(upsert_sink(metric_store, store.stream_run(bus.sparkSession, checkpoint), after))
               .option("checkpointLocation", checkpoint)
               .queryName(f"trade_metrics_{os.path.basename(metric_store)}"))
     return writer.trigger(**(trigger or {"processingTime": TRIGGER})).start()
@@ -109,7 +112,7 @@ def start_spread_metric_stream(bus: DataFrame, metric_store: str, checkpoint: st
                                trigger: dict | None = None) -> StreamingQuery:
     """Start the spread-metric query: revisions every 10 s, upserted into ``metric_store``."""
     writer = (spread_metric_updates(bus).writeStream.outputMode("update")
-              .foreachBatch(upsert_sink(metric_store))
+              .foreachBatch(upsert_sink(metric_store, store.stream_run(bus.sparkSession, checkpoint)))
               .option("checkpointLocation", checkpoint)
               .queryName(f"spread_metrics_{os.path.basename(metric_store)}"))
     return writer.trigger(**(trigger or {"processingTime": TRIGGER})).start()
@@ -140,4 +143,5 @@ def spike_flag_table(spark: SparkSession, flag_store: str) -> DataFrame:
     """The current volume-spike flags written by ``spike_refresher``."""
     rows = store.read_attempts(spark, flag_store,
                                "window_start timestamp, symbol string, window_seconds int, volume_spike boolean")
-    return store.latest_per_key(rows.drop("day"), TRADE_KEY, ["batch_id"]).drop("batch_id")
+    return store.latest_per_key(rows.drop("day"), TRADE_KEY, [store.ATTEMPT_COLUMN]).drop(
+        store.BATCH_COLUMN, store.ATTEMPT_COLUMN)
