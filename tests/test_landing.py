@@ -10,7 +10,7 @@ from tickwise.plans import landing, market
 from tickwise.plans.sql import reference_sql
 from tickwise.sources.tables import read_table
 
-NAMES = ["append_trades", "land_raw_ticks", "append_quotes", "scan_trades_range", "read_entities",
+NAMES = ["append_trades", "land_raw_ticks", "land_raw_quotes", "append_quotes", "scan_trades_range", "read_entities",
          "upsert_trade_metrics", "upsert_spread_metrics"]
 
 

@@ -65,7 +65,8 @@ def evaluate_alerts(spark: SparkSession, trade_m: DataFrame, spread_m: DataFrame
     d = F.unix_micros(F.col("window_start")) - F.unix_micros(ts(start))
     first = F.greatest(F.ceil(d / F.lit(step_us)), F.lit(0)).cast("bigint")
     last = F.least(F.ceil((d + F.lit(lookback * 1_000_000)) / F.lit(step_us)) - 1, F.lit(n - 1)).cast("bigint")
-    seen = (flagged_windows(trade_m, spread_m)
+    near = F.col("window_start").between(ts(start) - F.make_dt_interval(secs=F.lit(lookback)), ts(end))
+    seen = (flagged_windows(trade_m.filter(near), spread_m.filter(near))
             .select("rule", first.alias("k0"), last.alias("k1"))
             .filter(F.col("k0") <= F.col("k1"))
             .select("rule", F.explode(F.sequence("k0", "k1")).alias("k"))

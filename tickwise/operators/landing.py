@@ -2,10 +2,8 @@
 
 The first write of a key wins. Within a batch that is the earliest record in
 arrival order (publish time, then bus partition and offset), chosen by a
-``min_by`` aggregate that combines map-side. Against the table, only keys of
-the days the batch touches are compared: the anti-join carries the ``day``
-column, so dynamic partition pruning limits the scan of a day-partitioned
-store to those days.
+``min_by`` aggregate that combines map-side. A day-partitioned store is read
+only on the days, and between the times, that the batch touches.
 """
 
 from __future__ import annotations
@@ -67,10 +65,13 @@ def land(typed: DataFrame, existing: DataFrame | None, key: list[str], columns:
     if existing is not None:
         firsts = firsts.withColumn("_day", day_of(F.col(time_col)))
         if "day" in existing.columns:
-            # A day-partitioned store is read only on the days this batch touches (a handful of
-            # values, collected once), so the anti-join scans those partitions alone.
-            days = [r[0] for r in firsts.select("_day").distinct().collect()]
-            known = existing.filter(F.col("day").isin(days)).select(F.col("day").alias("_day"), *key)
+            # One row per day of the batch, normally one or two.
+            spans = firsts.groupBy("_day").agg(F.min(F.unix_micros(time_col)), F.max(F.unix_micros(time_col))).collect()
+            touched = F.lit(False)
+            for day, first, last in spans:
+                touched |= (F.col("day") == day) & F.col(time_col).between(F.timestamp_micros(F.lit(first)),
+                                                                          F.timestamp_micros(F.lit(last)))
+            known = existing.filter(touched).select(F.col("day").alias("_day"), *key)
         else:
             known = existing.select(day_of(F.col(time_col)).alias("_day"), *key)
         firsts = firsts.join(known, ["_day", *key], "left_anti").drop("_day")

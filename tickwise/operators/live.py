@@ -65,7 +65,7 @@ def latest_prices(live: DataFrame) -> DataFrame:
 def second_stats(live: DataFrame) -> DataFrame:
     """One row per (second, symbol): count, latest time, and last positive price in that second."""
     positive = F.col("price") > 0
-    order = F.when(positive, F.struct("time", "bus_partition", "bus_offset"))
+    order = F.when(positive, F.struct("time", "bus_partition", "bus_offset", "topic"))
     return (live.groupBy(F.date_trunc("second", "time").alias("second"), "symbol")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.max("time").alias("latest"),

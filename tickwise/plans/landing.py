@@ -47,6 +47,25 @@ def land_raw_ticks(spark: SparkSession, root: str, batch_id: int = 1) -> DataFra
     return existing.select(*TRADE_COLUMNS).unionByName(landed)
 
 
+def land_raw_quotes(spark: SparkSession, root: str, batch_id: int = 1) -> DataFrame:
+    """Land the bus quote records into the book-ticker table; returns the whole table after landing.
+
+    Stored rows win over records with their key. Invalid records and the counts are written beside.
+    """
+    existing = read_table(spark, root, "book_ticker")
+    out = work_folder(spark, "land_raw_quotes")
+    typed = landing.typed_quotes(read_table(spark, root, "bus_records")).persist(StorageLevel.MEMORY_AND_DISK)
+    result = landing.land(typed, existing, landing.QUOTE_KEY, QUOTE_COLUMNS, "ingestion_timestamp")
+    quote_store = os.path.join(out, "book_ticker")
+    store.write_batch(result.inserted, quote_store, batch_id, "ingestion_timestamp")
+    result.quarantined.write.mode("errorifexists").parquet(os.path.join(out, "quarantine", f"batch_id={batch_id}"))
+    landed = store.read_store(spark, quote_store, "book_ticker").select(*QUOTE_COLUMNS)
+    counts = landing.Landing(inserted=landed, quarantined=result.quarantined, valid=result.valid).counts()
+    counts.write.mode("errorifexists").parquet(os.path.join(out, "counts", f"batch_id={batch_id}"))
+    typed.unpersist()
+    return existing.select(*QUOTE_COLUMNS).unionByName(landed)
+
+
 def append_trades(spark: SparkSession, root: str, batch_id: int = 1) -> DataFrame:
     """The trade rows a bus batch appends to the trades table (first write of a key wins)."""
     records = read_table(spark, root, "bus_records")

@@ -32,12 +32,18 @@ def land_batch(spark: SparkSession, records: DataFrame, root: str, batch_id: int
     """Land one batch of stream ``run`` of bus records into the trade and quote stores under ``root``."""
     trades_dir = os.path.join(root, "trades")
     quotes_dir = os.path.join(root, "book_ticker")
-    trades = landing.land_trades(records, _existing(spark, trades_dir, "trades", TRADE_COLUMNS, batch_id, run))
-    quotes = landing.land_quotes(records, _existing(spark, quotes_dir, "book_ticker", QUOTE_COLUMNS, batch_id, run))
+    # Each is read for the batch's days, its new rows and its invalid records.
+    typed_trades, typed_quotes = landing.typed_trades(records).persist(), landing.typed_quotes(records).persist()
+    trades = landing.land(typed_trades, _existing(spark, trades_dir, "trades", TRADE_COLUMNS, batch_id, run),
+                          landing.TRADE_KEY, TRADE_COLUMNS, "event_time")
+    quotes = landing.land(typed_quotes, _existing(spark, quotes_dir, "book_ticker", QUOTE_COLUMNS, batch_id, run),
+                          landing.QUOTE_KEY, QUOTE_COLUMNS, "ingestion_timestamp")
     store.write_batch(trades.inserted, trades_dir, batch_id, "event_time", run=run)
     store.write_batch(quotes.inserted, quotes_dir, batch_id, "ingestion_timestamp", run=run)
     quarantine = trades.quarantined.unionByName(quotes.quarantined)
     store.write_attempt(quarantine, os.path.join(root, "quarantine"), batch_id, run=run)
+    typed_trades.unpersist()
+    typed_quotes.unpersist()
 
 
 def start_raw_landing(spark: SparkSession, bus: DataFrame, root: str, checkpoint: str,

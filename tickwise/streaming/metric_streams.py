@@ -55,9 +55,13 @@ def upsert_sink(metric_store: str, run: Callable[[], str], after: Callable[[Data
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # One row per revised window: small, and a hot symbol adds only its few revised windows.
+        if after is None:
+            store.write_batch(batch, metric_store, batch_id, "window_start", balanced=False, run=run())
+            return
+        batch.persist()
         store.write_batch(batch, metric_store, batch_id, "window_start", balanced=False, run=run())
-        if after is not None:
-            after(batch, batch_id)
+        after(batch, batch_id)
+        batch.unpersist()
 
     return write
 
@@ -99,20 +103,24 @@ def spike_refresher(spark: SparkSession, metric_store: str, flag_store: str, che
 
 def start_trade_metric_stream(bus: DataFrame, metric_store: str, checkpoint: str,
                               trigger: dict | None = None,
-                              after: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-    """Start the trade-metric query: revisions every 10 s, upserted into ``metric_store``."""
+                              after: Callable[[DataFrame, int], None] | None = None,
+                              write: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Start the trade-metric query: revisions every 10 s, upserted into ``metric_store`` (or given to ``write``)."""
+    write = write or upsert_sink(metric_store, store.stream_run(bus.sparkSession, checkpoint), after)
     writer = (trade_metric_updates(bus).writeStream.outputMode("update")
-              .foreachBatch(upsert_sink(metric_store, store.stream_run(bus.sparkSession, checkpoint), after))
+              .foreachBatch(write)
               .option("checkpointLocation", checkpoint)
               .queryName(f"trade_metrics_{os.path.basename(metric_store)}"))
     return writer.trigger(**(trigger or {"processingTime": TRIGGER})).start()
 
 
 def start_spread_metric_stream(bus: DataFrame, metric_store: str, checkpoint: str,
-                               trigger: dict | None = None) -> StreamingQuery:
-    """Start the spread-metric query: revisions every 10 s, upserted into ``metric_store``."""
+                               trigger: dict | None = None,
+                               write: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Start the spread-metric query: revisions every 10 s, upserted into ``metric_store`` (or given to ``write``)."""
+    write = write or upsert_sink(metric_store, store.stream_run(bus.sparkSession, checkpoint))
     writer = (spread_metric_updates(bus).writeStream.outputMode("update")
-              .foreachBatch(upsert_sink(metric_store, store.stream_run(bus.sparkSession, checkpoint)))
+              .foreachBatch(write)
               .option("checkpointLocation", checkpoint)
               .queryName(f"spread_metrics_{os.path.basename(metric_store)}"))
     return writer.trigger(**(trigger or {"processingTime": TRIGGER})).start()
