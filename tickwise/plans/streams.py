@@ -21,7 +21,7 @@ from tickwise.sources.tables import read_table
 from tickwise.streaming import alert_stream, landing_stream, live_stream, metric_streams
 from tickwise.streaming.replay import finish, interrupted, stage_in_order
 
-BATCHES = 9
+BATCHES = 7
 AVAILABLE_NOW = {"availableNow": True}
 PUBLISH_ORDER = ["publish_time", "bus_partition", "bus_offset", "topic"]
 # Where the restart job stops the trade and the spread stream.
