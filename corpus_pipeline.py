@@ -8,7 +8,7 @@ the folder of the corpus tables, and its result is stored before the next one re
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.exact_duplicates import exact_duplicates
@@ -25,28 +25,49 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return drop_toxic(docs, fit_toxicity(docs, spark.read.parquet(f"{root}/labels.parquet")))
 
 
-def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Rows of ``docs`` but for those that ``decisions(doc_id, kept)`` drops; rows without a doc_id stay."""
-    dropped = decisions.filter("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``_number`` of its own for each row, as doc_ids can repeat or be missing.
+
+    The rows are stored, so that every later read finds the same numbers.
+    """
+    path = work_folder(spark, "numbered")
+    docs.withColumn("_number", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _keep_one(rows: DataFrame, groups: DataFrame, chosen: Column) -> DataFrame:
+    """``rows`` with only the ``chosen`` number of each group in ``groups(_number, _group)``."""
+    members = rows.select("_number", F.col("doc_id").cast("long").alias("doc_id")).join(groups, "_number").checkpoint()
+    # Joined by number, which no two rows share, so that a large group is spread over all tasks.
+    stays = members.groupBy("_group").agg(chosen.alias("_number")).select("_number")
+    dropped = members.select("_number").join(stays, "_number", "left_anti")
+    return rows.join(dropped, "_number", "left_anti")
 
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each text."""
-    return _without(docs, exact_duplicates(docs))
+    """One row of each text, that with the largest doc_id."""
+    rows = _numbered(spark, docs)
+    groups = exact_duplicates(rows.select(F.col("_number").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_number"), F.col("keep_id").alias("_group"))
+    return _keep_one(rows, groups, F.max(F.struct("doc_id", "_number"))["_number"]).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group whose shingles of five words agree to 80 percent."""
-    return _without(docs, near_duplicates(docs))
+    """One row of each group whose shingles of five words agree to 80 percent, that with the smallest doc_id."""
+    rows = _numbered(spark, docs)
+    groups = near_duplicates(rows.select(F.col("_number").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_number"), F.col("component_id").alias("_group"))
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_number"))["_number"]
+    return _keep_one(rows, groups, smallest).select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Each document as often as the mixture takes it, at most twice; a part that it takes counts as a whole."""
-    _, taken = mix_sources(docs)
-    turns = (taken.filter("taken > 0").select(F.col("doc_id").alias("_taken"), F.ceil(F.col("taken") / F.col("size")).alias("_turns"))
-             .groupBy("_taken").agg(F.max("_turns").alias("_turns")))
-    return (docs.join(turns, docs["doc_id"].eqNullSafe(F.col("_taken")))
+    """Each row as often as the mixture takes it, at most twice; a part that it takes counts as a whole."""
+    rows = _numbered(spark, docs)
+    _, taken = mix_sources(rows, number="_number")
+    turns = taken.filter("taken > 0").select(
+        F.col("row").alias("_number"), F.ceil(F.col("taken") / F.col("size")).alias("_turns"))
+    return (rows.join(turns, "_number")
             .withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_turns")))).select(*docs.columns))
 
 

@@ -243,3 +243,30 @@ def test_pipeline_keeps_clean_documents(spark):
     once = corpus_pipeline.keep_one_of_each_text(spark, docs, root)
     assert once.columns == docs.columns and once.count() == docs.select("text").distinct().count()
     assert corpus_pipeline.run(spark, root).agg(F.sum("length")).first()[0] > 0
+
+
+def test_pipeline_decides_by_row_when_doc_ids_repeat_or_are_missing(spark):
+    import corpus_pipeline
+    a, b, c = (_text(k, 60) for k in (1, 2, 3))
+    made = [(5, a), (5, b), (9, a), (7, c), (7, c), (None, "x y"), (None, "x y"), (None, c), (8, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in made], "doc_id long, text string, source string")
+
+    def kept(stage, docs):
+        return sorted(((r.doc_id, r.text or "") for r in stage(spark, docs, "").collect()), key=str)
+
+    assert kept(corpus_pipeline.keep_one_of_each_text, docs) == sorted([(5, b), (9, a), (7, c), (None, "x y"), (8, "")], key=str)
+    near = docs.filter("text != ''").union(spark.createDataFrame([(None, b + " end", "s"), (5, a + " end", "s")], docs.schema))
+    found = kept(corpus_pipeline.keep_one_of_near_duplicates, near)
+    assert [i for i, _ in found].count(5) == 2 and {(7, c), (None, "x y")} < set(found) and len(found) == 4
+
+
+def test_pipeline_mixes_rows_without_a_doc_id_one_by_one(spark):
+    import corpus_pipeline
+    from tickwise.llm.mixing import mix_sources
+    made = [(None if k % 2 else 4, _text(k, 50 + k), f"s{k % 3}") for k in range(90)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string").coalesce(1)
+    want = Counter()
+    for r in mix_sources(docs)[1].collect():
+        want[r.doc_id, r.source, r.size] += -(-r.taken // r.size)
+    found = Counter((r.doc_id, r.source, len(r.text.split())) for r in corpus_pipeline.mix_by_source(spark, docs, "").collect())
+    assert found == +want and len(found) < len(made)

@@ -73,23 +73,25 @@ def _slots(sources: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
-                most: int = 2) -> tuple[DataFrame, DataFrame]:
+                most: int = 2, number: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The mixture of ``docs(doc_id, text, source)`` and its documents.
 
     Mixture: ``slot, row, doc_id, first_word, words``, the stretches of documents in each slot.
     Documents: ``row, doc_id, size, source, source_size, target, taken``, a row for every input row.
     Null and blank texts have no words and are never taken; a null source is a source of its own. Repeated rows
-    count as documents of their own. Equal input gives an equal mixture.
+    count as documents of their own. Equal input gives an equal mixture. ``row`` is the column ``number`` of ``docs``,
+    which differs in every row, or else a new number.
     """
     checkpoint_root(docs.sparkSession)
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
+    own = [] if number is None else [F.col(number).alias("row")]
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *own).checkpoint()
     ended = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
     sources = (source_targets(sized, weights, share, most)
                .withColumn("words_due", F.round("target").cast("long"))
                .withColumn("blocks", F.ceil(F.col("words_due") / BLOCK_WORDS))
                .withColumn("first_cell", F.coalesce(F.sum("blocks").over(ended), F.lit(0))).checkpoint())
     known = sources.withColumnRenamed("source", "_source")
-    rows = (sized.withColumn("row", F.monotonically_increasing_id())
+    rows = ((sized if own else sized.withColumn("row", F.monotonically_increasing_id()))
             .join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source").checkpoint())
     shuffled = F.xxhash64(F.lit(SEED), "doc_id")
     lined = sum_before(rows.filter("size > 0").withColumn("_order", shuffled), "source_no",
