@@ -178,6 +178,16 @@ def test_archives_round_trip(spark, tmp_path):
     assert archives.read_archives(archives.write_archives(pages.limit(0), str(tmp_path / "e"))).count() == 0
 
 
+def test_archives_keep_every_payload_of_a_page(spark, tmp_path):
+    a, b, c = (f"<html>{_text(k, 300)}</html>" for k in (1, 2, 3))
+    made = [(1, a), (1, b), (2, a), (3, c), (3, b), (4, c), (4, b), (None, a)]
+    pages = spark.createDataFrame([(i, "u", h) for i, h in made], "page_id long, url string, html string")
+    found = archives.read_archives(archives.write_archives(pages, str(tmp_path / "w"))).collect()
+    last = {a: 2, b: 4, c: 4}
+    want = [(i, hashlib.sha1(h.encode()).hexdigest(), *((last[h], None) if i and i < last[h] else (None, h))) for i, h in made]
+    assert Counter((r.page_id, r.payload_digest, r.refers_to, r.html) for r in found) == Counter(want)
+
+
 def _cheapest(roles):
     """The least cost over all choices, by trying them in turn."""
     costs = {"": 0}

@@ -134,12 +134,12 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
               .filter("_copies > 1").select("digest", "_last"))
     # Only the pages' ids and digests are moved to find what repeats, not the pages.
     repeats = (pages.select("page_id", "digest").join(firsts, "digest").filter("page_id < _last")
-               .select(F.col("page_id").alias("_page"), F.col("_last").alias("first")).distinct())
+               .select("page_id", "digest", F.col("_last").alias("first")).distinct())
     storage, place = _storage(folder)
     storage.create_dir(place, recursive=True)
     dictionary = build_dictionary(pages)
     report = f"{folder}/report"
-    (pages.join(repeats, F.col("page_id") == F.col("_page"), "left").select("page_id", "url", "html", "digest", "first")
+    (pages.join(repeats, ["page_id", "digest"], "left").select("page_id", "url", "html", "digest", "first")
      .mapInArrow(lambda batches: _write(batches, folder, dictionary), "file string, records long").write.parquet(report))
     return spark.read.schema("file string, records long").parquet(report)
 
