@@ -246,6 +246,21 @@ def test_token_counts(docs, rows):
     assert all(found[i].words == len((t or "").split()) for i, t, *_ in rows)
 
 
+def test_token_counts_equal_those_of_a_unigram_model(spark, tmp_path):
+    import sentencepiece
+    path = str(tmp_path / "unigram")
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter([_text(k, 40) for k in range(300)]), model_prefix=path, model_type="unigram", vocab_size=330,
+        byte_fallback=True, normalization_rule_name="identity", remove_extra_whitespaces=False, hard_vocab_limit=False,
+        minloglevel=2)
+    model = sentencepiece.SentencePieceProcessor(model_file=f"{path}.model")
+    texts = [_text(k, 50) for k in range(400, 430)]
+    texts += [t.replace(" ", gap, 9) for t in texts for gap in ("\n", "  ", " \n\n", "\t", "\n   ", " \t ")] + [" ", " \n ", "\n", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.tokens for r in token_counts.count_tokens(docs, f"{path}.model").collect()}
+    assert found == {k: len(model.encode(t or "")) for k, t in enumerate(texts)}
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
