@@ -4,7 +4,8 @@ import datetime as dt
 import os
 
 from tests.compare import spark_rows
-from tickwise.operators import alerts, landing
+from tickwise.operators import alerts, baselines, landing
+from tickwise.plans import audience
 from tickwise.session import work_folder
 from tickwise.sources import store
 from tickwise.sources.tables import read_table
@@ -58,3 +59,13 @@ def test_a_new_stream_adds_to_the_stores_and_repeats_nothing(spark):
     land_batch(spark, early, folder, 1, "second")
     landed = store.read_store(spark, os.path.join(folder, "trades"), "trades").drop("batch_id", "day")
     assert spark_rows(landed) == spark_rows(landing.land_trades(records, None).inserted.select(*landed.columns))
+
+
+def test_notices_name_the_whole_kind(spark, monkeypatch):
+    kind = "price " * 40 + "spread"
+    made = spark.createDataFrame([("Ann", "KRLUSDT", kind, dt.datetime(2025, 3, 10))],
+                                 "name string, symbol string, kind string, window_start timestamp")
+    monkeypatch.setattr(baselines, "alert_recipients", lambda *_: made)
+    rows = audience.notify_subscribers(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    html = spark.read.parquet(*rows.inputFiles()).first().html
+    assert f"P{kind[1:]} alert on KRLUSDT" in html

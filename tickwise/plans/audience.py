@@ -137,7 +137,7 @@ def notify_subscribers(spark: SparkSession, root: str) -> DataFrame:
     alerts = baselines.signal_alerts(_t(spark, root, "trade_metrics"), _t(spark, root, "spread_metrics"),
                                      _t(spark, root, "signals"))
     rows = baselines.alert_recipients(alerts, _t(spark, root, "groups"), _t(spark, root, "members"))
-    label = F.concat(F.upper(F.substring("kind", 1, 1)), F.substring("kind", 2, 100), F.lit(" alert on "),
+    label = F.concat(F.upper(F.substring("kind", 1, 1)), F.substr("kind", F.lit(2)), F.lit(" alert on "),
                      F.col("symbol"))
     message = F.format_string("%s for the window starting %s UTC.", label,
                               F.date_format("window_start", "yyyy-MM-dd HH:mm:ss"))
