@@ -22,12 +22,14 @@ from tickwise.llm.cutting import cutting_patterns
 from tickwise.llm.running import sum_before
 from tickwise.llm.text_arrays import text_slices
 from tickwise.llm.tokens import BytePairEncoder
-from tickwise.session import checkpoint_root
+from tickwise.session import work_folder
 
 ROOM = 2048
 #: Lengths are counted in steps of so many tokens, which is what a piece can waste.
 STEP = 4
 END = 1
+#: A row number has the number of the task that wrote it above so many bits: ranks are counted by task, then added up.
+TASK_BITS = 33
 
 _encoder = lru_cache(maxsize=1)(BytePairEncoder)
 
@@ -74,16 +76,18 @@ def pack_documents(docs: DataFrame, vocabulary: str, with_ids: bool = False) ->
     documents of their own. ``vocabulary`` is a byte-level BPE file that every executor can open.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
+    path = work_folder(spark, "pieces")
     kinds = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
-    pieces = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-              .mapInArrow(lambda batches: _pieces(batches, vocabulary, with_ids), kinds)
-              .withColumn("length_class", F.ceil(F.col("length") / STEP))
-              .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+     .mapInArrow(lambda batches: _pieces(batches, vocabulary, with_ids), kinds)
+     .withColumn("length_class", F.ceil(F.col("length") / STEP))
+     .withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path))
+    # Places depend on lengths and row numbers alone, so the ids are read once, to join them to their places.
+    pieces = spark.read.parquet(path)
     counts = {r.length_class: r.n for r in pieces.groupBy("length_class").agg(F.count(F.lit(1)).alias("n")).collect()}
     layout = spark.createDataFrame(_layout(counts))
     ranked = sum_before(pieces.select("_row", "length_class", "length"), "length_class",
-                        F.pmod(F.xxhash64("_row"), F.lit(256)), ["_row"], F.lit(1), "rank")
+                        F.shiftright("_row", TASK_BITS), ["_row"], F.lit(1), "rank")
     # A pattern has at most ROOM / STEP lengths and there are fewer than 2 * ROOM / STEP patterns: a small table.
     placed = (ranked.join(F.broadcast(layout), "length_class")
               .filter((F.col("rank") >= F.col("from_rank")) & (F.col("rank") < F.col("to_rank")))
