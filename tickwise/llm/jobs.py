@@ -16,7 +16,9 @@ from tickwise.llm.mixing import mix_sources
 from tickwise.llm.near_duplicates import near_duplicates
 from tickwise.llm.packing import pack_documents
 from tickwise.llm.token_counts import count_tokens
+from tickwise.llm.token_files import read_token_files, token_checksums, write_token_files
 from tickwise.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from tickwise.session import work_folder
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -88,3 +90,10 @@ def render_chats(spark: SparkSession, root: str) -> DataFrame:
 def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """How many words and unigram tokens each document has."""
     return count_tokens(_table(spark, root, "documents"), vocabulary_path("piece_bpe_32k.model"))
+
+
+def store_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents' token ids to ORC files, and list where the files hold each document."""
+    path = work_folder(spark, "tokens")
+    write_token_files(_table(spark, root, "documents"), path, vocabulary_path("word_bpe_49k.json"))
+    return token_checksums(read_token_files(spark, path))
