@@ -54,7 +54,8 @@ def test_no_documents(spark, tmp_path, path):
 
 
 def test_known_words_stay_within_their_memory(path):
-    encoder = WordEncoder(path, memory=3000)
+    encoder, tokenizer = WordEncoder(path, memory=3000), Tokenizer.from_file(path)
     for k in range(200):
-        assert encoder.encode(f"a{k} b")
-        assert len(encoder) < 3000 / 200
+        text = f"a{k} b x{'y' * k}, Z{'y' * k}! 'S it's, o'd. x's; "
+        assert encoder.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert len(encoder) + len(encoder._older) < 3000 / 200

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tickwise.llm.text_arrays import text_slices
 
@@ -26,6 +27,8 @@ END = 2
 #: Rows between two entries of a stripe's index.
 INDEX_ROWS = 2000
 STRIPE_BYTES = 64 << 20
+#: Signs at the end of a word that are encoded apart from the letters before them.
+SIGNS = ".,;:!?"
 #: Bytes that a task may spend on words whose ids it knows; an entry takes some 200 more than its text and ids.
 WORD_MEMORY = 128 << 20
 _ENTRY_BYTES = 200
@@ -34,24 +37,38 @@ _ENTRY_BYTES = 200
 class WordEncoder(dict):
     """Ids of words by their text, asked from the tokenizer the first time.
 
-    For vocabularies that treat white space as nothing but a gap between words, so that a word's ids don't depend on
-    the words around it.
+    For vocabularies that treat white space as nothing but a gap between words, so that a word's ids don't depend on the
+    words around it, and that split a run of letters from the signs behind it.
     """
 
     def __init__(self, path: str, memory: int = WORD_MEMORY):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
-        self._memory, self._used = memory, 0
+        self._pieces, self._normalize = self._tokenizer.model.tokenize, self._tokenizer.normalizer.normalize_str
+        self._bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._signs = {sign: self._ids(sign) for sign in SIGNS}
+        self._older: dict[str, bytes] = {}
+        self._memory, self._used = memory // 2, 0
 
     def _ids(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _word(self, word: str) -> bytes:
+        sign = self._signs.get(word[-1], b"")
+        letters = word[:-1] if sign else word
+        letters = letters.lower() if letters.isascii() else self._normalize(letters)
+        # One run of common letters needs no splitting. Others, and what isn't all letters, take the long way.
+        if not letters.isalpha() or len(letters.encode()) > 2 * len(letters):
+            return self._ids(word)
+        pieces = self._pieces(letters if letters.isascii() else self._bytes(letters)[0][0])
+        return array("I", [piece.id for piece in pieces]).tobytes() + sign
+
     def __missing__(self, word: str) -> bytes:
-        ids = self._ids(word)
+        ids = self._older.get(word) or self._word(word)
         self._used += 4 * len(word) + len(ids) + _ENTRY_BYTES
-        if self._used > self._memory:
+        if self._used > self._memory:  # words that don't occur again before the next time are forgotten then
+            self._older, self._used = dict(self), 0
             self.clear()
-            self._used = 0
         self[word] = ids
         return ids
 
