@@ -20,6 +20,8 @@ from tickwise.session import checkpoint_root
 
 #: Directions with less than this part of all variance have none: it is a rounding error.
 LEAST_SHARE = 1e-13
+#: Tasks that add up what all tasks have found.
+MERGE_TASKS = 8
 _MOST_LONG = 2.0 ** 63 * (1 - 1e-12)
 
 
@@ -53,17 +55,17 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
 
 def _total(vectors: DataFrame, size: int, length: int, add: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum over all vectors of the ``length`` numbers that ``add`` makes of a block of them."""
-    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summed(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(length)
-        for batch in batches:
-            total += add(_matrix(batch.column(0), size))
+        for part in parts:
+            total += part
         yield pa.RecordBatch.from_pydict({"sums": pa.array([total], pa.list_(pa.float64()))})
 
-    parts = vectors.mapInArrow(sums, "sums array<double>").select(F.posexplode("sums").alias("place", "sum"))
-    found = np.zeros(length)
-    for row in parts.groupBy("place").agg(F.sum("sum").alias("sum")).collect():
-        found[row.place] = row.sum
-    return found
+    # A row per task, then a row for each of a few tasks, whose sum is made here.
+    tasks = vectors.mapInArrow(lambda bs: summed(add(_matrix(b.column(0), size)) for b in bs), "sums array<double>")
+    few = tasks.repartition(MERGE_TASKS).mapInArrow(
+        lambda bs: summed(_matrix(b.column(0), length).sum(axis=0) for b in bs), "sums array<double>")
+    return sum((np.array(row.sums) for row in few.collect()), np.zeros(length))
 
 
 def fit_whitening(rows: DataFrame, column: str = "embedding", most: int = 16) -> Whitening:
