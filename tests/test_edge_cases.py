@@ -75,7 +75,7 @@ def test_routing_without_at_sign_and_without_symbol(spark):
          (5, 1, dt.datetime(2024, 1, 1), '{"stream":"x@trade","da')],
         "frame_id long, conn_id int, received_at timestamp, frame string")
     got = {r.frame_id: (r.topic, r.msg_key) for r in ingest.route_messages(frames).collect()}
-    assert got == {1: ("ticks.trades", "ETHUSDT"), 2: ("ticks.quotes", "BOOKTICKER"),
+    assert got == {1: ("ticks.trades", "ETHUSDT"), 2: ("ticks.trades", "BOOKTICKER"),
                    3: ("ticks.quotes", "BTCUSDT"), 4: ("ticks.trades", "")}
     stamped = {r.frame_id: json.loads(r.value) for r in ingest.ingest_ws_frames(frames).collect()}
     assert stamped[3] == {"s": "BTCUSDT", "u": 2, "ingestion_timestamp": "2024-01-01T00:00:00.000000+00:00"}

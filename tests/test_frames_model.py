@@ -26,8 +26,7 @@ def _model(root):
             continue
         stream = obj.get("stream") if isinstance(obj.get("stream"), str) else ""
         payload = obj["data"] if obj.get("data") is not None else obj
-        suffix = stream.split("@")[-1]
-        topic = "ticks.quotes" if suffix == "bookTicker" else "ticks.trades"
+        topic = "ticks.quotes" if "@" in stream and stream.split("@")[-1] == "bookTicker" else "ticks.trades"
         key = payload.get("s") if isinstance(payload, dict) and payload.get("s") is not None \
             else stream.split("@")[0].upper()
         stamp = received_at.strftime("%Y-%m-%dT%H:%M:%S.%f") + "+00:00"

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.functions.columns import computed
+
 PRICE_TYPE = "decimal(20,8)"
 _UNIT = Decimal(100000000)
 _UNIT_INV = Decimal("0.00000001")
@@ -71,28 +73,35 @@ def _plus(*terms: Column) -> Column:
     return total
 
 
-def squared_deviation(n: Column, high: Column, low: Column, high_high: Column, high_low: Column,
-                      low_low: Column) -> tuple[Column, Column]:
-    """n^2 times the population variance in 1e-16 units, exact and as a double, from sums over split prices.
+def with_squared_deviation(sums: DataFrame) -> DataFrame:
+    """Sums over split prices with ``_exact`` and ``_rough``: n^2 times the population variance in 1e-16 units.
 
-    The squares are taken about a whole number near the mean, so they stay small however many rows a window
-    has. The exact value is null beyond 38 digits, which only deviations of millions reach; the double holds there too.
+    ``sums`` has the number of prices ``n_p`` and the sums of their parts and of the parts' products, ``sum_h, sum_l,
+    sum_hh, sum_hl, sum_ll``. The squares are taken about a whole number near the mean, so they stay small however many
+    rows a window has. The exact value is null beyond 38 digits, which only deviations of millions reach; the double holds
+    there too. Each step is computed once, as the whole is too long for one piece of generated code.
     """
-    n = n.cast("decimal(20,0)")
-    center = F.floor(_plus(_times(high, F.lit(HIGH)), low).cast("double") / n.cast("double")).cast("decimal(38,0)")
-    top = F.floor(center.cast("double") / F.lit(1e10)).cast("decimal(38,0)")
-    rest = _plus(center, _times(top, F.lit(-HIGH)))
+    n, high, low = F.col("n_p").cast("decimal(20,0)"), F.col("sum_h"), F.col("sum_l")
+    minus = F.lit(Decimal(-1))
     two = F.lit(Decimal(-2))
-    a = _plus(high_high, _times(two, top, high), _times(n, top, top))
-    b = _plus(high_low, _times(F.lit(Decimal(-1)), top, low), _times(F.lit(Decimal(-1)), rest, high), _times(n, top, rest))
-    c = _plus(low_low, _times(two, rest, low), _times(n, rest, rest))
-    shift = _plus(_times(_plus(high, _times(F.lit(Decimal(-1)), n, top)), F.lit(HIGH)),
-                  low, _times(F.lit(Decimal(-1)), n, rest))
-    exact = _plus(_times(n, _plus(_times(a, F.lit(HIGH), F.lit(HIGH)), _times(F.lit(2 * HIGH), b), c)),
-                  _times(F.lit(Decimal(-1)), shift, shift))
+    top, rest = F.col("_top"), F.col("_rest")
+    mean = F.floor(_plus(_times(high, F.lit(HIGH)), low).cast("double") / n.cast("double")).cast("decimal(38,0)")
+    found = computed(sums, {"_mean": mean})
+    found = computed(found, {"_top": F.floor(F.col("_mean").cast("double") / F.lit(1e10)).cast("decimal(38,0)")})
+    found = computed(found, {"_rest": _plus(F.col("_mean"), _times(top, F.lit(-HIGH)))})
+    found = computed(found, {
+        "_a": _plus(F.col("sum_hh"), _times(two, top, high), _times(n, top, top)),
+        "_b": _plus(F.col("sum_hl"), _times(minus, top, low), _times(minus, rest, high), _times(n, top, rest)),
+        "_c": _plus(F.col("sum_ll"), _times(two, rest, low), _times(n, rest, rest)),
+        "_shift": _plus(_times(_plus(high, _times(minus, n, top)), F.lit(HIGH)), low, _times(minus, n, rest))})
+    a, b, c, shift = map(F.col, ("_a", "_b", "_c", "_shift"))
     squares = a.cast("double") * F.lit(1e20) + b.cast("double") * F.lit(2e10) + c.cast("double")
-    rough = n.cast("double") * squares - shift.cast("double") * shift.cast("double")
-    return exact, F.coalesce(exact.cast("double"), rough)
+    found = computed(found, {
+        "_exact": _plus(_times(n, _plus(_times(a, F.lit(HIGH), F.lit(HIGH)), _times(F.lit(2 * HIGH), b), c)),
+                        _times(minus, shift, shift)),
+        "_rough": n.cast("double") * squares - shift.cast("double") * shift.cast("double")})
+    return found.withColumn("_rough", F.coalesce(F.col("_exact").cast("double"), "_rough")).drop(
+        "_mean", "_top", "_rest", "_a", "_b", "_c", "_shift")
 
 
 def deviation_exceeds(exact: Column, rough: Column, n: Column, threshold: float) -> Column:

@@ -16,5 +16,5 @@ def millis_to_timestamp(ms: Column) -> Column:
 
 
 def iso_to_timestamp(text: Column) -> Column:
-    """An ISO-8601 stamp (with or without offset) to a timestamp; null when unparsable."""
-    return text.try_cast("timestamp")
+    """An ISO-8601 date and time (with or without offset) to a timestamp; null when unparsable."""
+    return F.when(F.regexp_like(text, F.lit(r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}")), text.try_cast("timestamp"))

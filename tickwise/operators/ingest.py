@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.json import field, parse_object
+from tickwise.functions.json import field, parse_object, with_object
 from tickwise.sources.bus import QUOTES_TOPIC, TRADES_TOPIC
 
 # Subscribed stream types, and the one whose messages go to the quotes topic.
@@ -22,7 +22,7 @@ QUOTE_STREAM_TYPE = "bookTicker"
 
 def parsed_frames(frames: DataFrame) -> DataFrame:
     """Frames that are JSON objects, with ``_frame`` (parsed) and ``_data`` (payload variant)."""
-    parsed = frames.withColumn("_frame", parse_object("frame")).filter(F.col("_frame").isNotNull())
+    parsed = with_object(frames, "frame", "_frame").filter(F.col("_frame").isNotNull())
     data = field(F.col("_frame"), "data", "variant")
     return parsed.withColumn("_data", F.coalesce(data, F.col("_frame")))
 
@@ -32,8 +32,8 @@ def stream_name() -> Column:
 
 
 def topic_of(stream: Column) -> Column:
-    """Quotes topic when the text after the last ``@`` (all of it without one) is ``bookTicker``."""
-    return F.when(F.substring_index(stream, "@", -1) == F.lit(QUOTE_STREAM_TYPE), F.lit(QUOTES_TOPIC)) \
+    """Quotes topic when the text after the last ``@`` is ``bookTicker``; a stream without ``@`` goes to the trades."""
+    return F.when(stream.endswith("@" + QUOTE_STREAM_TYPE), F.lit(QUOTES_TOPIC)) \
         .otherwise(F.lit(TRADES_TOPIC))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.json import parse_object, text_field
+from tickwise.functions.json import text_field, with_object
 from tickwise.functions.numeric import to_price
 from tickwise.operators.dashboard import ts
 from tickwise.functions.time import millis_to_timestamp
@@ -37,7 +37,7 @@ def normalize_live_ticks(records: DataFrame, distinct: bool = True) -> DataFrame
     price text is not a number is dropped. With ``distinct`` each bus
     position counts once (streams deduplicate within their window instead).
     """
-    parsed = topic_records(records).withColumn("_p", parse_object("value")).filter(F.col("_p").isNotNull())
+    parsed = with_object(topic_records(records), "value", "_p").filter(F.col("_p").isNotNull())
     payload = F.col("_p")
     symbol = F.upper(F.coalesce(_first_text(payload, ["s", "symbol"]), F.lit("UNKNOWN")))
     price = to_price(F.coalesce(_first_text(payload, ["p", "b", "price"]), F.lit("0")))
@@ -181,8 +181,7 @@ def intraday_rate_series(snapshots: DataFrame) -> DataFrame:
 
 def feed_latency(records: DataFrame, seconds: int = 60) -> DataFrame:
     """Per window of event time and symbol: exchange-to-ingestion latency and ingestion-to-bus lag (ms)."""
-    parsed = topic_records(records, [TRADES_TOPIC]).withColumn("_p", parse_object("value")) \
-        .filter(F.col("_p").isNotNull())
+    parsed = with_object(topic_records(records, [TRADES_TOPIC]), "value", "_p").filter(F.col("_p").isNotNull())
     payload = F.col("_p")
     e_ms = F.try_variant_get(payload, "$['E']", "bigint")
     stamp = text_field(payload, "ingestion_timestamp").try_cast("timestamp")

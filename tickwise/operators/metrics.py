@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.numeric import (HIGH, deviation_exceeds, exact_decimal, from_units, rounded_ratio_units,
-                                        split_units, squared_deviation, to_units)
+                                        split_units, to_units, with_squared_deviation)
 
 TRADE_WINDOW_SECONDS = 60
 SPREAD_WINDOW_SECONDS = 30
@@ -39,12 +39,13 @@ def trade_sums(ticks: DataFrame, time_col: str = "event_time", seconds: int = TR
 
     ``n`` counts every tick, ``n_p`` those with a price. ``sum_q_u`` is the sum
     of sizes in 1e-8 units. Prices are split into a high part ``h`` and a low
-    part ``l``, whose sums and sums of products hold for any price and number of ticks.
+    part ``l``, whose sums and sums of products hold for any price and number of ticks. ``_exact`` and ``_rough``
+    are the squared deviation of ``with_squared_deviation``.
     """
     high, low = split_units(F.col(price))
     q_u = to_units(F.col(qty))
     window = F.col(window_col) if window_col else _window(time_col, seconds)
-    return (ticks.groupBy(window.alias("w"), "symbol")
+    sums = (ticks.groupBy(window.alias("w"), "symbol")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count(price).alias("n_p"),
                  F.sum(q_u).alias("sum_q_u"),
@@ -55,6 +56,7 @@ def trade_sums(ticks: DataFrame, time_col: str = "event_time", seconds: int = TR
                  F.min(price).alias("price_low"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "*")
             .drop("w"))
+    return with_squared_deviation(sums)
 
 
 def vwap_places(places: int) -> Column:
@@ -73,19 +75,14 @@ def units_to_decimal(units: Column, places: int) -> Column:
     return (units.cast("decimal(28,0)") * factor).cast(f"decimal(20,{places})")
 
 
-def _deviation() -> tuple[Column, Column]:
-    return squared_deviation(*map(F.col, ("n_p", "sum_h", "sum_l", "sum_hh", "sum_hl", "sum_ll")))
-
-
 def stddev_double() -> Column:
-    """Population standard deviation of price as a double."""
-    _, squares = _deviation()
-    return F.when(F.col("n_p") > 0, F.sqrt(F.greatest(squares, F.lit(0.0))) / (F.col("n_p").cast("double") * F.lit(1e8)))
+    """Population standard deviation of price as a double, from ``trade_sums``."""
+    return F.when(F.col("n_p") > 0, F.sqrt(F.greatest("_rough", F.lit(0.0))) / (F.col("n_p").cast("double") * F.lit(1e8)))
 
 
 def stddev_above(threshold: float) -> Column:
     """Whether the population price deviation exceeds ``threshold``; false when undefined."""
-    return F.coalesce(F.when(F.col("n_p") > 0, deviation_exceeds(*_deviation(), F.col("n_p"), threshold)), F.lit(False))
+    return F.coalesce(F.when(F.col("n_p") > 0, deviation_exceeds(F.col("_exact"), F.col("_rough"), F.col("n_p"), threshold)), F.lit(False))
 
 
 def trade_metrics_from_sums(sums: DataFrame, seconds: int = TRADE_WINDOW_SECONDS,

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.json import parse_object, text_field, true_or_false, whole_number
+from tickwise.functions.json import own_text, text_field, true_or_false, whole_number, with_object
 from tickwise.functions.numeric import to_price
 from tickwise.functions.time import iso_to_timestamp, millis_to_timestamp
 from tickwise.sources.bus import POSITION, QUOTES_TOPIC, TRADES_TOPIC, topic_records
@@ -32,7 +32,7 @@ QUOTE_COLUMNS = ["ingestion_timestamp", "symbol", "update_id", "best_bid_price",
 
 def with_payload(records: DataFrame) -> DataFrame:
     """Records with ``_payload``: the value parsed as a JSON object (null otherwise)."""
-    return records.withColumn("_payload", parse_object("value"))
+    return with_object(records, "value", PAYLOAD)
 
 
 def _trade_kind() -> Column:
@@ -45,8 +45,8 @@ def trade_fields() -> dict[str, Column]:
     is_trade = kind == F.lit("trade")
     return {
         "event_time": millis_to_timestamp(whole_number(_p(), "T")),
-        "ingestion_timestamp": iso_to_timestamp(text_field(_p(), "ingestion_timestamp")),
-        "symbol": text_field(_p(), "s"),
+        "ingestion_timestamp": iso_to_timestamp(own_text(_p(), "ingestion_timestamp")),
+        "symbol": own_text(_p(), "s"),
         "event_type": kind,
         "trade_id": F.when(is_trade, whole_number(_p(), "t")).otherwise(whole_number(_p(), "a")),
         "price": to_price(text_field(_p(), "p")),
@@ -60,8 +60,8 @@ def trade_fields() -> dict[str, Column]:
 def quote_fields() -> dict[str, Column]:
     """Book-ticker columns of a parsed quote payload (keys are case-sensitive)."""
     return {
-        "ingestion_timestamp": iso_to_timestamp(text_field(_p(), "ingestion_timestamp")),
-        "symbol": text_field(_p(), "s"),
+        "ingestion_timestamp": iso_to_timestamp(own_text(_p(), "ingestion_timestamp")),
+        "symbol": own_text(_p(), "s"),
         "update_id": whole_number(_p(), "u"),
         "best_bid_price": to_price(text_field(_p(), "b")),
         "best_bid_qty": to_price(text_field(_p(), "B")),

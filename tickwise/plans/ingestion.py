@@ -46,9 +46,10 @@ def ingest_ws_frames(spark: SparkSession, root: str) -> DataFrame:
     """
     frames = _frames(spark, root)
     folder = work_folder(spark, "ingest_ws_frames")
-    write_messages_to_folder(ingest.ingest_ws_frames(frames), os.path.join(folder, "messages"))
+    messages = ingest.ingest_ws_frames(frames)
+    write_messages_to_folder(messages, os.path.join(folder, "messages"))
     ingest.count_unparsable(frames).write.mode("errorifexists").parquet(os.path.join(folder, "unparsable"))
-    written = spark.read.parquet(os.path.join(folder, "messages"))
+    written = spark.read.schema(messages.schema).parquet(os.path.join(folder, "messages"))
     return written.select("frame_id", "topic", "msg_key", "value", "ingestion_timestamp")
 
 

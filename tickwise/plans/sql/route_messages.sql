@@ -5,7 +5,7 @@ WITH f AS (
   FROM ws_frames WHERE json_valid(frame) AND json_type(frame) = 'OBJECT'
 )
 SELECT frame_id,
-       CASE WHEN split_part(stream, '@', -1) = 'bookTicker' THEN 'ticks.quotes' ELSE 'ticks.trades' END AS topic,
+       CASE WHEN stream LIKE '%@bookTicker' THEN 'ticks.quotes' ELSE 'ticks.trades' END AS topic,
        coalesce(payload ->> 's', upper(split_part(stream, '@', 1))) AS msg_key,
        received_at AS ingestion_timestamp
 FROM f
