@@ -34,6 +34,23 @@ TASK_BITS = 33
 _encoder = lru_cache(maxsize=1)(BytePairEncoder)
 
 
+def _short(ids: bytes) -> bytes:
+    """Ids of four bytes each in two bytes each, if they fit: what is stored and moved is half as large."""
+    numbers = np.frombuffer(ids, "<u4")
+    return numbers.astype("<u2").tobytes() if numbers.max() < 1 << 16 else ids
+
+
+def _with_numbers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last column's bytes as arrays of ids, two or four bytes each by the column ``length``."""
+    for batch in batches:
+        lengths = batch.column("length").to_pylist()
+        found = [np.frombuffer(ids, f"<u{len(ids) // length}").astype(np.int32)
+                 for ids, length in zip(batch.column("ids").to_pylist(), lengths)]
+        ids = pa.ListArray.from_arrays(np.cumsum([0, *lengths]).astype(np.int32),
+                                       np.concatenate(found) if found else np.empty(0, np.int32))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], names=batch.schema.names)
+
+
 def _pieces(batches: Iterable[pa.RecordBatch], vocabulary: str, with_ids: bool) -> Iterator[pa.RecordBatch]:
     encoder = _encoder(vocabulary)
     end = np.array([END], dtype="<u4").tobytes()
@@ -46,10 +63,10 @@ def _pieces(batches: Iterable[pa.RecordBatch], vocabulary: str, with_ids: bool)
             for at in range(0, len(ids), 4 * ROOM):
                 piece = ids[at:at + 4 * ROOM]
                 row = (doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
-                rows.append((*row, np.frombuffer(piece, "<u4").astype(np.int32)) if with_ids else row)
+                rows.append((*row, _short(piece)) if with_ids else row)
         columns = [pa.array(c, pa.int64()) for c in list(zip(*rows))[:5]]
         if with_ids:
-            columns.append(pa.array([r[5] for r in rows], pa.list_(pa.int32())))
+            columns.append(pa.array([r[5] for r in rows], pa.binary()))
         yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
@@ -77,7 +94,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, with_ids: bool = False) ->
     """
     spark = docs.sparkSession
     path = work_folder(spark, "pieces")
-    kinds = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
+    kinds = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
      .mapInArrow(lambda batches: _pieces(batches, vocabulary, with_ids), kinds)
      .withColumn("length_class", F.ceil(F.col("length") / STEP))
@@ -96,4 +113,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, with_ids: bool = False) ->
     earlier = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "_row").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = placed.select("_row", "sequence_id", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"))
-    return pieces.drop("length_class").join(offsets, "_row").drop("_row")
+    found = pieces.drop("length_class").join(offsets, "_row").drop("_row")
+    if not with_ids:
+        return found
+    columns = [c for c in found.columns if c != "ids"]
+    return found.select(*columns, "ids").mapInArrow(
+        _with_numbers, ", ".join(f"{c} long" for c in columns) + ", ids array<int>")
