@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 LENGTHS = (60, 300, 3600)
 
 
-def _start(time: Column, seconds: Column | int) -> Column:
+def window_start(time: Column, seconds: Column | int) -> Column:
     """The start of the window of so many seconds that holds a time."""
     whole = F.unix_seconds(time)
     return F.timestamp_seconds(whole - F.pmod(whole, F.lit(seconds) if isinstance(seconds, int) else seconds))
@@ -27,12 +27,12 @@ def price_candles(trades: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> Data
     place = F.struct("event_time", "trade_id", "price")
     bought = F.when(~F.col("is_buyer_maker"), F.col("quantity")).otherwise(0)
     shortest = (trades.filter(F.col("event_type") == "trade")
-                .groupBy("symbol", _start(F.col("event_time"), lengths[0]).alias("start"))
+                .groupBy("symbol", window_start(F.col("event_time"), lengths[0]).alias("start"))
                 .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.max("price").alias("high"),
                      F.min("price").alias("low"), F.sum("quantity").alias("volume"), F.sum(bought).alias("buy_volume"),
                      F.count(F.lit(1)).alias("trade_count")))
     each = shortest.withColumn("window_seconds", F.explode(F.array(*map(F.lit, lengths))))
-    return (each.groupBy(_start(F.col("start"), F.col("window_seconds")).alias("window_start"), "symbol", "window_seconds")
+    return (each.groupBy(window_start(F.col("start"), F.col("window_seconds")).alias("window_start"), "symbol", "window_seconds")
             .agg(F.min("first")["price"].alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
                  F.max("last")["price"].alias("close"), F.sum("volume").cast("decimal(30,8)").alias("volume"),
                  F.sum("buy_volume").cast("decimal(30,8)").alias("buy_volume"), F.sum("trade_count").alias("trade_count")))

@@ -99,3 +99,23 @@ def dispatch_details(dispatches: DataFrame, deliveries: DataFrame) -> DataFrame:
             .select("dispatch_id", "position", "email", "subject",
                     F.when(delivered, F.lit("delivered")).otherwise(F.lit("failed")).alias("outcome"),
                     F.when(~delivered, F.col("error")).alias("error")))
+
+
+def owed_messages(dispatches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Recipients of valid dispatches whom no attempt has reached, with their failures and the last error.
+
+    A recipient who is listed several times is served once any entry is. Sending these messages resumes a dispatch
+    that failed or broke off, without repeats.
+    """
+    valid = dispatches.filter(has_visible_text(F.col("subject")) & has_visible_text(F.col("message")))
+    entries = (valid.select("dispatch_id", F.posexplode("recipients").alias("position", "r")).filter("r.id is not null"))
+    tried = entries.join(unique_deliveries(deliveries).select("dispatch_id", "position", "status", "error", "attempted_at"),
+                         ["dispatch_id", "position"], "left")
+    failed = F.col("status") != "sent"
+    return (tried.groupBy("dispatch_id", F.col("r.id").alias("recipient_id"))
+            .agg(F.min(F.struct("position", "r.email", "r.name")).alias("first"), F.count_if(failed).alias("failures"),
+                 F.max_by("error", F.when(failed, F.struct("attempted_at", "position"))).alias("last_error"),
+                 F.count_if(F.col("status") == "sent").alias("_sent"))
+            .filter("_sent = 0")
+            .select("dispatch_id", "recipient_id", "first.position", "first.email", "first.name",
+                    F.col("failures").cast("int").alias("failures"), "last_error"))

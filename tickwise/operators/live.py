@@ -179,8 +179,8 @@ def intraday_rate_series(snapshots: DataFrame) -> DataFrame:
         F.date_format(s, "HH:mm").alias("label"), "total_per_sec")
 
 
-def feed_latency(records: DataFrame, seconds: int = 60) -> DataFrame:
-    """Per window of event time and symbol: exchange-to-ingestion latency and ingestion-to-bus lag (ms)."""
+def latency_records(records: DataFrame) -> DataFrame:
+    """``symbol, e_ms, latency, lag`` of each trade record with a symbol, event time and stamp; delays in ms."""
     parsed = with_object(topic_records(records, [TRADES_TOPIC]), "value", "_p").filter(F.col("_p").isNotNull())
     payload = F.col("_p")
     e_ms = F.try_variant_get(payload, "$['E']", "bigint")
@@ -192,9 +192,14 @@ def feed_latency(records: DataFrame, seconds: int = 60) -> DataFrame:
             .distinct())
     latency = (F.unix_micros("stamp") - F.col("e_ms") * 1000) / F.lit(1000.0)
     lag = (F.unix_micros("publish_time") - F.unix_micros("stamp")) / F.lit(1000.0)
+    return rows.select("symbol", "e_ms", latency.alias("latency"), lag.alias("lag"))
+
+
+def feed_latency(records: DataFrame, seconds: int = 60) -> DataFrame:
+    """Per window of event time and symbol: exchange-to-ingestion latency and ingestion-to-bus lag (ms)."""
     width = seconds * 1000
     start = F.timestamp_millis(F.col("e_ms") - F.pmod(F.col("e_ms"), F.lit(width)))
-    return (rows.select(start.alias("window_start"), "symbol", latency.alias("lat"), lag.alias("lag"))
+    return (latency_records(records).select(start.alias("window_start"), "symbol", F.col("latency").alias("lat"), "lag")
             .groupBy("window_start", "symbol")
             .agg(F.count(F.lit(1)).alias("records"), F.avg("lat").alias("avg_latency_ms"),
                  F.max("lat").alias("max_latency_ms"), F.avg("lag").alias("avg_lag_ms"),

@@ -97,6 +97,19 @@ def dispatch_log(spark: SparkSession, root: str) -> DataFrame:
     return dispatch.dispatch_log(_t(spark, root, "dispatches"), _t(spark, root, "deliveries"))
 
 
+def resume_dispatches(spark: SparkSession, root: str) -> DataFrame:
+    """Every message still owed after failed or interrupted sends."""
+    return dispatch.owed_messages(_t(spark, root, "dispatches"), _t(spark, root, "deliveries"))
+
+
+def load_audience_store(spark: SparkSession, root: str) -> DataFrame:
+    """Members, signals and groups written to a store of JSON files, and loaded again together with its missing history."""
+    store = work_folder(spark, "audience_store")
+    for kind in ("members", "signals", "groups"):
+        entities.write_entities(_t(spark, root, kind), os.path.join(store, kind))
+    return entities.load_store(spark, store)
+
+
 def dispatch_totals(spark: SparkSession, root: str) -> DataFrame:
     """Dispatches, messages sent and failures."""
     return dispatch.dispatch_totals(dispatch_log(spark, root))

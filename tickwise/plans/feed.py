@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import live, ticks, watermark
+from tickwise.operators import feed_health, live, ticks, watermark
 from tickwise.sources.bus import POSITION
 from tickwise.sources.tables import read_table
 
@@ -51,6 +51,16 @@ def feed_latency(spark: SparkSession, root: str) -> DataFrame:
     return live.feed_latency(read_table(spark, root, "bus_records"))
 
 
+def latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 99th percentile of feed latency and bus lag per symbol by minute, hour and day."""
+    return feed_health.latency_percentiles(read_table(spark, root, "bus_records"))
+
+
+def feed_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Every silence of five seconds or more of a topic or a symbol's feed."""
+    return feed_health.feed_outages(read_table(spark, root, "bus_records"))
+
+
 def live_feed_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Per-second snapshot with rates, carried prices and liveness."""
     return live.live_feed_monitor(_live(spark, root))
