@@ -19,9 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from tickwise.llm.text_arrays import text_slices
+from tickwise.llm.tokens import byte_symbols
 
 END = 2
 #: Rows between two entries of a stripe's index.
@@ -29,8 +29,10 @@ INDEX_ROWS = 2000
 STRIPE_BYTES = 64 << 20
 #: Signs at the end of a word that are encoded apart from the letters before them.
 SIGNS = ".,;:!?"
+#: Up to this letter, each is one character in any normal form and in lower case, but for the dotted capital I.
+LAST_LATIN, DOTTED_I = "\u0148", "\u0130"
 #: Bytes that a task may spend on words whose ids it knows; an entry takes some 200 more than its text and ids.
-WORD_MEMORY = 128 << 20
+WORD_MEMORY = 256 << 20
 _ENTRY_BYTES = 200
 
 
@@ -44,8 +46,10 @@ class WordEncoder(dict):
     def __init__(self, path: str, memory: int = WORD_MEMORY):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
-        self._pieces, self._normalize = self._tokenizer.model.tokenize, self._tokenizer.normalizer.normalize_str
-        self._bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        model = self._tokenizer.model
+        model._resize_cache(0)  # it would look up and keep the same words a second time
+        self._pieces = model.tokenize
+        self._symbols = {byte: symbol for symbol, byte in byte_symbols().items()}
         self._signs = {sign: self._ids(sign) for sign in SIGNS}
         self._older: dict[str, bytes] = {}
         self._memory, self._used = memory // 2, 0
@@ -56,12 +60,15 @@ class WordEncoder(dict):
     def _word(self, word: str) -> bytes:
         sign = self._signs.get(word[-1], b"")
         letters = word[:-1] if sign else word
-        letters = letters.lower() if letters.isascii() else self._normalize(letters)
-        # One run of common letters needs no splitting. Others, and what isn't all letters, take the long way.
-        if not letters.isalpha() or len(letters.encode()) > 2 * len(letters):
+        # One run of Latin letters needs no splitting, and its lower case is all that the vocabulary changes.
+        if not letters.isalpha() or max(letters) > LAST_LATIN or DOTTED_I in letters:
             return self._ids(word)
-        pieces = self._pieces(letters if letters.isascii() else self._bytes(letters)[0][0])
-        return array("I", [piece.id for piece in pieces]).tobytes() + sign
+        if sign and letters in self:
+            return self[letters] + sign
+        letters = letters.lower()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(self._symbols)
+        return array("I", [piece.id for piece in self._pieces(letters)]).tobytes() + sign
 
     def __missing__(self, word: str) -> bytes:
         ids = self._older.get(word) or self._word(word)

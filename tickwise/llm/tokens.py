@@ -16,7 +16,7 @@ _ODD_SPACE = re.compile(r" (?=\s|$)")
 _WORD_START = re.compile(r" (?=\S)")
 
 
-def _byte_symbols() -> dict[str, int]:
+def byte_symbols() -> dict[str, int]:
     """The character that stands for each byte in a vocabulary file: itself if it prints, else one from 256 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
@@ -34,7 +34,7 @@ class BytePairEncoder:
     def __init__(self, path: str, kept_words: int = 1_000_000):
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        symbols = _byte_symbols()
+        symbols = byte_symbols()
         special = {t["content"]: t["id"] for t in content["added_tokens"]}
         ranks = {bytes(symbols[c] for c in piece): i
                  for piece, i in content["model"]["vocab"].items() if piece not in special}
