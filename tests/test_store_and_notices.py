@@ -69,3 +69,11 @@ def test_notices_name_the_whole_kind(spark, monkeypatch):
     rows = audience.notify_subscribers(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     html = spark.read.parquet(*rows.inputFiles()).first().html
     assert f"P{kind[1:]} alert on KRLUSDT" in html
+
+
+def test_notices_cover_all_stored_windows(spark):
+    from tickwise.plans import reports
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert reports.stored_range(spark, root) == ("2025-03-09 22:30:00", "2025-03-10 01:30:00")
+    got = [sorted(map(str, job(spark, root).collect())) for job in (reports.alert_notifications, reports.evaluate_and_notify_alerts)]
+    assert got[0] == got[1] and got[0]

@@ -8,6 +8,7 @@ of the standard overview; every job takes them as keyword arguments.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.operators import alerts, baselines, dashboard, metrics
 from tickwise.session import checkpoint_root
@@ -16,8 +17,6 @@ from tickwise.sources.tables import read_table
 NOW = "2025-03-10 01:30:00"
 RANGE_START = "2025-03-10 01:00:00"
 RANGE_END = "2025-03-10 01:30:00"
-# Notifications cover the whole capture.
-CAPTURE_START = "2025-03-09 22:30:00"
 CHART_SYMBOLS = ["KRLUSDT", "VEXUSDT", "MOAUSDT"]
 
 
@@ -29,6 +28,15 @@ def _sm(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "spread_metrics")
 
 
+def stored_range(spark: SparkSession, root: str) -> tuple[str, str]:
+    """From the first minute with a stored metric window to the end of the last one; a single moment if there is none."""
+    starts = _tm(spark, root).select("window_start").union(_sm(spark, root).select("window_start"))
+    end = F.date_trunc("minute", F.max("window_start")) + F.expr("INTERVAL 1 MINUTE")
+    found = starts.agg(*[F.date_format(t, "yyyy-MM-dd HH:mm:ss") for t in
+                         (F.date_trunc("minute", F.min("window_start")), end)]).first()
+    return (found[0], found[1]) if found[0] else (NOW, NOW)
+
+
 def flag_trade_metrics(spark: SparkSession, root: str, threshold: float = metrics.VOLATILITY_THRESHOLD) -> DataFrame:
     """Stored trade windows' flags recomputed with an absolute volatility threshold."""
     return metrics.flag_trade_metrics(_tm(spark, root), threshold)
@@ -108,10 +116,9 @@ def alert_states(spark: SparkSession, root: str, start: str = RANGE_START, end:
     return alerts.alert_states(evaluate_alerts(spark, root, start, end))
 
 
-def alert_notifications(spark: SparkSession, root: str, start: str = CAPTURE_START,
-                        end: str = RANGE_END) -> DataFrame:
-    """Timed firing and resolution messages per alert name."""
-    return alerts.alert_notifications(alert_states(spark, root, start, end))
+def alert_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """Timed firing and resolution messages per alert name, over all stored metric windows."""
+    return alerts.alert_notifications(alert_states(spark, root, *stored_range(spark, root)))
 
 
 def volume_spikes(spark: SparkSession, root: str, multiplier: float = baselines.VOLUME_MULTIPLIER) -> DataFrame:
@@ -141,14 +148,13 @@ def route_alerts(spark: SparkSession, root: str) -> DataFrame:
                                   read_table(spark, root, "members"))
 
 
-def evaluate_and_notify_alerts(spark: SparkSession, root: str, start: str = CAPTURE_START,
-                               end: str = RANGE_END) -> DataFrame:
-    """Evaluate both rules every 30 s, hold them for a minute and produce the notification rows.
+def evaluate_and_notify_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Evaluate both rules every 30 s over all stored metric windows, hold them for a minute and produce the notification rows.
 
     The evaluations are checkpointed once (to the session's shared checkpoint
     folder) because both the held states and the notification episodes read them.
     """
     checkpoint_root(spark)
-    evaluations = alerts.evaluate_alerts(spark, _tm(spark, root), _sm(spark, root), start, end)
+    evaluations = alerts.evaluate_alerts(spark, _tm(spark, root), _sm(spark, root), *stored_range(spark, root))
     states = alerts.alert_states(evaluations.checkpoint(eager=True))
     return alerts.alert_notifications(states)
