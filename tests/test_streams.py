@@ -14,7 +14,7 @@ from tickwise.sources.tables import read_table
 from tickwise.streaming import metric_streams, replay
 from tests.compare import spark_rows
 
-ROOT = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+ROOT = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 def _late_trade_windows(spark):
@@ -82,8 +82,8 @@ def test_streamed_alert_states_equal_batch(spark):
     assert spark_rows(states) == spark_rows(reports.alert_states(spark, ROOT).select(*states.columns))
 
 
-def test_streamed_landing_equals_batch_landing(spark):
-    rows = streams.stream_raw_ticks(spark, ROOT)
+def test_streamed_landing_equals_batch_landing_after_stops(spark):
+    rows = streams.stream_raw_ticks(spark, ROOT, {1: "before", 4: "after"}).cache()
     trades = rows.filter("store = 'trades'").select("time", "symbol", "tick_id", "event_type", "price", "quantity")
     quotes = rows.filter("store = 'book_ticker'").select(
         "time", "symbol", "tick_id", "price", "quantity", "ask_price", "ask_quantity")

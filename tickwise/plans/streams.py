@@ -21,7 +21,7 @@ from tickwise.sources.tables import read_table
 from tickwise.streaming import alert_stream, landing_stream, live_stream, metric_streams
 from tickwise.streaming.replay import finish, interrupted, stage_in_order
 
-BATCHES = 7
+BATCHES = 9
 AVAILABLE_NOW = {"availableNow": True}
 PUBLISH_ORDER = ["publish_time", "bus_partition", "bus_offset", "topic"]
 # Where the restart job stops the trade and the spread stream.
@@ -97,14 +97,19 @@ def stream_alert_states(spark: SparkSession, root: str) -> DataFrame:
     return alert_stream.alert_state_table(spark, states)
 
 
-def stream_raw_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """All stored trades and quotes after the bus was landed into their stores as a stream."""
+def stream_raw_ticks(spark: SparkSession, root: str, stops: dict[int, str] | None = None) -> DataFrame:
+    """All stored trades and quotes after the bus was landed into their stores as a stream.
+
+    ``stops`` names batches at which the stream is stopped ``before`` or ``after`` their write, and resumed.
+    """
     folder = work_folder(spark, "stream_raw_ticks")
     trades, quotes = os.path.join(folder, "trades"), os.path.join(folder, "book_ticker")
     store.write_batch(read_table(spark, root, "trades"), trades, 0, "event_time", run="stored")
     store.write_batch(read_table(spark, root, "book_ticker"), quotes, 0, "ingestion_timestamp", run="stored")
-    finish(landing_stream.start_raw_landing(spark, _bus(spark, root, folder), folder, os.path.join(folder, "ckpt"),
-                                            AVAILABLE_NOW))
+    bus, checkpoint = _bus(spark, root, folder), os.path.join(folder, "ckpt")
+    write = interrupted(landing_stream.landing_sink(spark, folder, checkpoint), stops or {})
+    while not finish(landing_stream.start_raw_landing(spark, bus, folder, checkpoint, AVAILABLE_NOW, write)):
+        pass  # each planned stop happens once, so this ends
     none = F.lit(None)
     trade_rows = store.read_store(spark, trades, "trades").select(*TRADE_COLUMNS).select(
         F.lit("trades").alias("store"), F.col("event_time").alias("time"), "symbol", F.col("trade_id").alias("tick_id"),

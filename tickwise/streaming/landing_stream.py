@@ -19,6 +19,7 @@ from tickwise import schemas
 from tickwise.operators import landing
 from tickwise.operators.ticks import QUOTE_COLUMNS, TRADE_COLUMNS
 from tickwise.sources import store
+from tickwise.streaming.replay import BatchWriter
 
 
 def _existing(spark: SparkSession, folder: str, table: str, columns: list[str], batch_id: int, run: str) -> DataFrame:
@@ -46,10 +47,18 @@ def land_batch(spark: SparkSession, records: DataFrame, root: str, batch_id: int
     typed_quotes.unpersist()
 
 
-def start_raw_landing(spark: SparkSession, bus: DataFrame, root: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Land the bus stream into day-partitioned trade and quote stores every 2 seconds."""
+def landing_sink(spark: SparkSession, root: str, checkpoint: str) -> BatchWriter:
+    """Lands each micro-batch of the stream with this checkpoint under ``root``."""
     run = store.stream_run(spark, checkpoint)
-    return (bus.writeStream.foreachBatch(lambda df, bid: land_batch(spark, df, root, bid, run()))
+    return lambda batch, batch_id: land_batch(spark, batch, root, batch_id, run())
+
+
+def start_raw_landing(spark: SparkSession, bus: DataFrame, root: str, checkpoint: str,
+                      trigger: dict | None = None, write: BatchWriter | None = None) -> StreamingQuery:
+    """Land the bus stream into day-partitioned trade and quote stores every 2 seconds.
+
+    ``write`` replaces the sink, as ``landing_sink`` makes it.
+    """
+    return (bus.writeStream.foreachBatch(write or landing_sink(spark, root, checkpoint))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "2 seconds"})).start())
