@@ -34,19 +34,21 @@ def render_html(name: Column, signal: Column, message: Column) -> Column:
                            html_escape(message))
 
 
-def dispatch_problems(dispatches: DataFrame) -> DataFrame:
-    """Dispatches that cannot be sent, with the reasons: no recipients, blank subject or message."""
-    reasons = F.array_compact(F.array(
+def _problems() -> Column:
+    return F.array_compact(F.array(
         F.when(F.coalesce(F.size("recipients"), F.lit(0)) <= 0, F.lit("no_recipients")),
         F.when(~has_visible_text(F.col("subject")), F.lit("blank_subject")),
         F.when(~has_visible_text(F.col("message")), F.lit("blank_message"))))
-    return (dispatches.select("dispatch_id", reasons.alias("reasons"))
-            .filter(F.size("reasons") > 0))
+
+
+def dispatch_problems(dispatches: DataFrame) -> DataFrame:
+    """Dispatches that cannot be sent, with the reasons: no recipients, blank subject or message."""
+    return dispatches.select("dispatch_id", _problems().alias("reasons")).filter(F.size("reasons") > 0)
 
 
 def build_outbox(dispatches: DataFrame) -> DataFrame:
     """One rendered message per valid dispatch and distinct recipient id (first position wins)."""
-    valid = dispatches.join(dispatch_problems(dispatches), "dispatch_id", "left_anti")
+    valid = dispatches.filter(F.size(_problems()) == 0)
     entries = valid.select("dispatch_id", "subject", "message", signal_label(F.col("signal_name")).alias("signal"),
                            F.posexplode("recipients").alias("position", "r"))
     first = (entries.groupBy("dispatch_id", F.col("r.id").alias("recipient_id"))
