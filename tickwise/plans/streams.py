@@ -18,7 +18,7 @@ from tickwise.session import work_folder
 from tickwise.sources import store
 from tickwise.sources.kafka import file_bus_stream
 from tickwise.sources.tables import read_table
-from tickwise.streaming import alert_stream, landing_stream, live_stream, metric_streams
+from tickwise.streaming import alert_stream, landing_stream, live_stream, market_stream, metric_streams, notice_stream
 from tickwise.streaming.replay import finish, interrupted, stage_in_order
 
 BATCHES = 9
@@ -130,3 +130,45 @@ def live_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     finish(live_stream.start_live_stats_stream(_bus(spark, root, folder), stats, os.path.join(folder, "ckpt"),
                                                AVAILABLE_NOW))
     return live.snapshots_from_stats(live_stream.live_stats_table(spark, stats))
+
+
+def stream_market_minutes(spark: SparkSession, root: str, stops: dict[int, str] | None = None) -> DataFrame:
+    """Each minute's trades beside its spreads, kept by a stream over both topics; ``stops`` as in ``stream_raw_ticks``."""
+    folder = work_folder(spark, "stream_market_minutes")
+    minutes, checkpoint = os.path.join(folder, "minutes"), os.path.join(folder, "ckpt")
+    bus = _bus(spark, root, folder)
+    write = interrupted(market_stream.minute_sink(spark, minutes, checkpoint), stops or {})
+    while not finish(market_stream.start_market_minutes(bus, minutes, checkpoint, AVAILABLE_NOW, write)):
+        pass  # each planned stop happens once, so this ends
+    return market_stream.market_minute_table(spark, minutes)
+
+
+def _metric_stream(spark: SparkSession, root: str, table: str, folder: str, quiet: DataFrame) -> DataFrame:
+    """A stored metric table as a stream in the order of its windows, followed by the ``quiet`` window."""
+    rows = read_table(spark, root, table)
+    source = os.path.join(folder, table)
+    files = stage_in_order(rows.unionByName(quiet, allowMissingColumns=True), ["window_start", "symbol"], source, BATCHES)
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files).parquet(source)
+
+
+def notice_rows(spark: SparkSession, root: str, stops: dict[int, str] | None = None) -> DataFrame:
+    """All notices with their texts, sent while both metric tables stream in; ``stops`` as in ``stream_raw_ticks``.
+
+    A quiet window well after the last one lets time go on until every cycle is closed.
+    """
+    folder = work_folder(spark, "stream_alert_notifications")
+    notices, checkpoint = os.path.join(folder, "notices"), os.path.join(folder, "ckpt")
+    tables = ("trade_metrics", "spread_metrics")
+    starts = read_table(spark, root, tables[0]).select("window_start").union(
+        read_table(spark, root, tables[1]).select("window_start"))
+    quiet = starts.agg((F.max("window_start") + F.expr("INTERVAL 15 MINUTES")).alias("window_start"))
+    trades, spreads = (_metric_stream(spark, root, table, folder, quiet) for table in tables)
+    write = interrupted(notice_stream.notice_sink(spark, notices, checkpoint), stops or {})
+    while not finish(notice_stream.start_notice_stream(trades, spreads, notices, checkpoint, AVAILABLE_NOW, write)):
+        pass  # each planned stop happens once, so this ends
+    return notice_stream.notice_table(spark, notices)
+
+
+def stream_alert_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """When which notice was sent for each rule and symbol."""
+    return notice_rows(spark, root).select("rule", "symbol", "notified_at", "status", "fired_at")
