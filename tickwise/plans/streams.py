@@ -15,7 +15,8 @@ from tickwise.operators import live
 from tickwise.operators.ticks import QUOTE_COLUMNS, TRADE_COLUMNS
 from tickwise.plans import reports
 from tickwise.session import work_folder
-from tickwise.sources import store
+from tickwise.sources import playback, store
+from tickwise.sources.bus import POSITION
 from tickwise.sources.kafka import file_bus_stream
 from tickwise.sources.tables import read_table
 from tickwise.streaming import alert_stream, landing_stream, live_stream, market_stream, metric_streams, notice_stream
@@ -172,3 +173,23 @@ def notice_rows(spark: SparkSession, root: str, stops: dict[int, str] | None = N
 def stream_alert_notifications(spark: SparkSession, root: str) -> DataFrame:
     """When which notice was sent for each rule and symbol."""
     return notice_rows(spark, root).select("rule", "symbol", "notified_at", "status", "fired_at")
+
+
+def play_records(records: DataFrame, folder: str, stops: dict[int, str] | None = None) -> DataFrame:
+    """``records`` of the bus as a stream received them, minute by minute; ``stops`` as in ``stream_raw_ticks``."""
+    spark = records.sparkSession
+    recording, received, checkpoint = (os.path.join(folder, name) for name in ("recording", "received", "ckpt"))
+    playback.record_playback(records, recording)
+    run = store.stream_run(spark, checkpoint)
+    write = interrupted(lambda batch, batch_id: store.write_attempt(batch, received, batch_id, run=run()), stops or {})
+    played = playback.playback_stream(spark, recording).withColumnRenamed("batch", "minute")
+    while not finish(played.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+                     .trigger(**playback.WITHOUT_PAUSE).start(), endless=True):
+        pass  # each planned stop happens once, so this ends
+    rows = store.read_attempts(spark, received, played.schema, partition_cols=())
+    return rows.select(*POSITION, "msg_key", "value", "publish_time", F.col("minute").alias("batch"), "position")
+
+
+def replay_bus(spark: SparkSession, root: str) -> DataFrame:
+    """Both topics played back in their original order, with each record's minute and its place in it."""
+    return play_records(read_table(spark, root, "bus_records"), work_folder(spark, "replay_bus"))

@@ -61,13 +61,16 @@ def interrupted(write: BatchWriter, stops: dict[int, str]) -> BatchWriter:
     return stopping
 
 
-def finish(*queries: StreamingQuery) -> bool:
-    """Wait for ``queries`` to end; whether none met a planned stop. Any other error stops all and is raised."""
+def finish(*queries: StreamingQuery, endless: bool = False) -> bool:
+    """Wait for ``queries`` to end; whether none met a planned stop. Any other error stops all and is raised.
+
+    ``endless`` ones, which would wait for more data, are stopped when they have read all there is.
+    """
     whole = True
     try:
         for query in queries:
             try:
-                query.awaitTermination()
+                query.processAllAvailable() if endless else query.awaitTermination()
             except StreamingQueryException as error:
                 if Interruption.__name__ not in str(error):
                     raise
