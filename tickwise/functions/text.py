@@ -19,10 +19,10 @@ def has_visible_text(text: Column) -> Column:
     return F.coalesce(F.regexp_like(text, F.lit(rf"[^\s\p{{Z}}]")), F.lit(False))
 
 
-def html_escape(text: Column) -> Column:
+def html_escape(text: Column, apostrophe: str = "&#x27;") -> Column:
     """Escape ``&``, ``<``, ``>``, ``"`` and ``'`` for HTML (ampersand first)."""
     out = F.replace(text, F.lit("&"), F.lit("&amp;"))
-    for raw, entity in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#x27;")):
+    for raw, entity in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", apostrophe)):
         out = F.replace(out, F.lit(raw), F.lit(entity))
     return out
 

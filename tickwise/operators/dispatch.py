@@ -21,6 +21,10 @@ _PAGE = ("<!DOCTYPE html>\n<html lang=\"en\"><head><meta charset=\"utf-8\"><titl
          "<body>\n<h1>%s</h1>\n<p>Dear %s,</p>\n<pre>%s</pre>\n"
          "<footer>You follow this signal through one of your groups.</footer>\n</body></html>")
 
+# An alert's page: signal name, greeting, then kind, symbol and start of the window.
+_ALERT_PAGE = ("<!DOCTYPE html><html><body><h1>%s</h1><p>Hello %s,</p>"
+               "<p>%s alert for %s in the window from %s UTC.</p></body></html>")
+
 
 def signal_label(signal_name: Column) -> Column:
     """The dispatch's signal name, or the default when it is empty."""
@@ -121,3 +125,20 @@ def owed_messages(dispatches: DataFrame, deliveries: DataFrame) -> DataFrame:
             .filter("_sent = 0")
             .select("dispatch_id", "recipient_id", "first.position", "first.email", "first.name",
                     F.col("failures").cast("int").alias("failures"), "last_error"))
+
+
+def alert_messages(notifications: DataFrame, signals: DataFrame) -> DataFrame:
+    """One message per kind, signal, window and member of ``notifications``, under the signal's name.
+
+    The page is a single line; text put into it is escaped. Missing names are empty.
+    """
+    named = signals.select(F.col("id").alias("signal_id"), F.coalesce("name", F.lit("")).alias("signal")).dropDuplicates(["signal_id"])
+    rows = notifications.dropDuplicates(["kind", "signal_id", "window_start", "member_id"]).join(named, "signal_id")
+
+    def shown(text: Column) -> Column:
+        return html_escape(F.coalesce(text, F.lit("")), "&#39;")
+
+    html = F.format_string(_ALERT_PAGE, shown(F.col("signal")), shown(F.col("name")), F.col("kind"), shown(F.col("symbol")),
+                           F.date_format("window_start", "yyyy-MM-dd HH:mm:ss"))
+    return rows.select("kind", "signal_id", "symbol", "window_start", "member_id", "email",
+                       F.concat("kind", F.lit(" alert: "), "signal").alias("subject"), html.alias("html"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import audience, baselines, dispatch, member_import
+from tickwise.operators import audience, baselines, capture, dispatch, member_import
 from tickwise.session import work_folder
 from tickwise.sources import entities
 from tickwise.sources.member_csv import read_member_csv as parse_uploads
@@ -158,3 +158,23 @@ def notify_subscribers(spark: SparkSession, root: str) -> DataFrame:
     (rows.withColumn("html", dispatch.render_html(F.col("name"), F.col("symbol"), message))
      .write.mode("errorifexists").parquet(folder))
     return spark.read.parquet(folder).drop("html")
+
+
+def notification_outbox(spark: SparkSession, root: str) -> DataFrame:
+    """Every notification of ``notify_subscribers`` as a message ready to be sent.
+
+    The outbox is written to a fresh folder under the checkpoint root and returned.
+    """
+    signals = _t(spark, root, "signals")
+    alerts = baselines.signal_alerts(_t(spark, root, "trade_metrics"), _t(spark, root, "spread_metrics"), signals)
+    rows = baselines.alert_recipients(alerts, _t(spark, root, "groups"), _t(spark, root, "members"))
+    folder = work_folder(spark, "notification_outbox")
+    dispatch.alert_messages(rows, signals).write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def replay_capture(spark: SparkSession, root: str) -> DataFrame:
+    """Signal alerts that a capture of raw frames raises, each with the number of members it reaches."""
+    signals = _t(spark, root, "signals")
+    alerts = capture.capture_alerts(_t(spark, root, "ws_frames"), signals)
+    return capture.with_recipients(alerts, _t(spark, root, "groups"), _t(spark, root, "members"))
