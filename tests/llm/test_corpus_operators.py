@@ -58,6 +58,18 @@ def test_exact_duplicates_of_a_text_on_many_pages(docs, rows, monkeypatch):
     assert found == {r[0]: sizes[r[1] or ""] for r in rows}
 
 
+def test_each_bucket_of_the_index_is_one_file_that_new_texts_are_looked_up_in(spark, docs, rows, empty, tmp_path):
+    path = str(tmp_path / "index")
+    index = exact_duplicates.write_index(docs, path)
+    files = index.select("bucket", F.input_file_name().alias("file")).distinct().collect()
+    assert len(files) == len({r.bucket for r in files}) == len({r.file for r in files}) > 1
+    sizes, last = Counter(r[1] or "" for r in rows), {r[1] or "": r[0] for r in rows}
+    asked = [rows[3][1], rows[3][1], None, "never seen", rows[50][1]]
+    found = exact_duplicates.look_up(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), path)
+    assert sorted(map(tuple, found.collect())) == [(k, last.get(t or ""), sizes[t or ""]) for k, t in enumerate(asked)]
+    assert exact_duplicates.look_up(empty, path).count() == 0
+
+
 def test_buckets_split_until_none_is_overfull():
     load = np.random.default_rng(1).random(256)
     buckets = exact_duplicates.split_buckets(load, 9)
@@ -89,6 +101,34 @@ def test_near_duplicates(docs, rows, empty, monkeypatch, words, block):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_targets_follow_the_weights_and_stop_at_twice_a_source(spark):
+    for sizes in ([100, 100, 100], [10, 500, 500, 80], [1000, 1, 1, 1, 7], [3], [5, 0, 40]):
+        weights = [(5, 2, 1)[k % 3] for k in range(len(sizes))]
+        want, free = [0.0] * len(sizes), set(range(len(sizes)))
+        while free:
+            level = (1.5 * sum(sizes) - sum(want[k] for k in range(len(sizes)) if k not in free)) / sum(weights[k] for k in free)
+            full = {k for k in free if weights[k] * level > 2 * sizes[k]}
+            for k in full or free:
+                want[k] = 2.0 * sizes[k] if full else weights[k] * level
+            free = free - full if full else set()
+        made = spark.createDataFrame([(f"s{k}", n) for k, n in enumerate(sizes)], "source string, size long")
+        assert [r.target for r in mixing.source_targets(made).orderBy("source").collect()] == pytest.approx(want)
+
+
+def test_every_stretch_of_the_schedule_has_the_sources_in_their_proportions(spark):
+    made = [(k, _text(k, 4000), f"s{k % 3}") for k in range(90)]
+    mixture, found = mixing.mix_sources(spark.createDataFrame(made, "doc_id long, text string, source string"))
+    slots, first = defaultdict(set), {}
+    for r in mixture.collect():
+        slots[r.slot].add(r.doc_id % 3)
+        first[r.doc_id] = min(r.slot, first.get(r.doc_id, r.slot))
+    assert {r.doc_id: r.first_slot for r in found.collect() if r.taken} == first
+    order = [min(slots[k]) for k in sorted(slots)]
+    shares = {s: order.count(s) / len(order) for s in range(3)}
+    for end in range(1, len(order) + 1):
+        assert all(abs(order[:end].count(s) - shares[s] * end) < 4 for s in range(3))
+
+
 def test_mixture(docs, rows, empty):
     _, found = mixing.mix_sources(docs)
     found = found.collect()

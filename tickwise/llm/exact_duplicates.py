@@ -2,13 +2,14 @@
 
 A document's key is a 64-bit hash of its text. The directory maps the first
 bits of a key to a bucket; while a bucket holds more than its share, the
-directory doubles and that bucket is split by the next bit. Every document is
-sent to the task that owns its bucket's key range. There the texts of one key
+directory doubles and that bucket is split by the next bit. Each bucket belongs to
+one task and is a folder of the index. There the texts of one key
 are chained and compared byte by byte, and the outcome is written to the index
-without the texts.
+without the texts. The directory is stored beside the buckets, so that ``look_up`` opens
+only those that new documents fall in.
 
 Copies of one text can't be split by more bits. A key with more than
-``PAGE_BYTES`` of text is cut into pages that are chained apart, and then only one text of
+``PAGE_BYTES`` of text is cut into pages that the following tasks chain apart, and then only one text of
 each kind per page is compared with those of the other pages.
 """
 
@@ -30,6 +31,8 @@ BUCKET_BYTES = 64 << 20
 PAGE_BYTES = 4 << 20
 
 _SLOT_BITS = SLOTS.bit_length() - 1
+_DIRECTORY = "_directory"
+_COMPARED = "doc_id long, bucket long, key long, page int, text_sha256 string, link long, text string"
 
 
 def split_buckets(load: np.ndarray, most: float) -> np.ndarray:
@@ -93,6 +96,12 @@ def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "bucket", "key", "page", "text_sha256", "link", "text"])
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, key, slot``: the text's hash and its place in the directory."""
+    keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
+    return keyed.withColumn("slot", F.shiftrightunsigned("key", 64 - _SLOT_BITS).cast("int"))
+
+
 def write_index(docs: DataFrame, path: str) -> DataFrame:
     """Index ``docs(doc_id, text)`` as Parquet files under the new folder ``path``; returns the index.
 
@@ -101,31 +110,31 @@ def write_index(docs: DataFrame, path: str) -> DataFrame:
     one example of each of a page's texts.
     """
     spark = docs.sparkSession
-    keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    keyed = keyed.withColumn("key", F.xxhash64("text"))
-    slot = F.shiftrightunsigned("key", 64 - _SLOT_BITS).cast("int")
-    keys = keyed.groupBy("key").agg(F.sum(F.octet_length("text").cast("long") + 64).alias("bytes")).persist()
+    keyed = _with_key(docs)
+    keys = keyed.groupBy("key", "slot").agg(F.sum(F.octet_length("text").cast("long") + 64).alias("bytes")).persist()
     total = keys.agg(F.sum("bytes")).first()[0] or 0
     page_bytes = max(PAGE_BYTES, total // SLOTS + 1)
     loads = np.zeros(SLOTS)
-    for row in keys.groupBy(slot.alias("slot")).agg(
+    for row in keys.groupBy("slot").agg(
             F.sum(F.least("bytes", F.lit(page_bytes))).alias("bytes")).toLocalIterator():
         loads[row.slot] = row.bytes
-    buckets = split_buckets(loads, max(BUCKET_BYTES, 4 * total / SLOTS))
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = split_buckets(loads, max(min(BUCKET_BYTES, total / width), 4 * total / SLOTS))
     directory = spark.createDataFrame(pa.table({"slot": np.arange(SLOTS, dtype=np.int32), "bucket": buckets}))
     # At most total / page_bytes <= SLOTS keys are above page_bytes.
     cut = keys.filter(F.col("bytes") > page_bytes).select(
         "key", F.ceil(F.col("bytes") / F.lit(page_bytes)).cast("int").alias("pages"))
-    owned = (keyed.withColumn("slot", slot).join(F.broadcast(directory), "slot").join(F.broadcast(cut), "key", "left")
+    owned = (keyed.join(F.broadcast(directory), "slot").join(F.broadcast(cut), "key", "left")
              .withColumn("page", F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("pages")).cast("int"), F.lit(-1)))
              .select("doc_id", "bucket", "key", "page", F.sha2("text", 256).alias("text_sha256"), "text"))
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (owned.repartition(max(width, int(buckets.max()) + 1), "bucket", F.shiftright("key", 40), "page")
+    # Uncut keys are on page -1, so this is the bucket's own task; the pages of a cut key go to those after it.
+    (owned.repartitionById(int(buckets.max()) + 1, (F.col("bucket") + F.col("page") + 1).cast("int"))
      .sortWithinPartitions("bucket", "key", "page")
-     .mapInArrow(_compared, "doc_id long, bucket long, key long, page int, text_sha256 string, link long, text string")
-     .write.parquet(path))
+     .mapInArrow(_compared, _COMPARED)
+     .write.partitionBy("bucket").parquet(path))
+    directory.coalesce(1).write.parquet(f"{path}/{_DIRECTORY}")
     keys.unpersist()
-    return spark.read.parquet(path)
+    return read_index(spark, path)
 
 
 def exact_duplicates(docs: DataFrame, index_path: str | None = None) -> DataFrame:
@@ -154,4 +163,21 @@ def exact_duplicates(docs: DataFrame, index_path: str | None = None) -> DataFram
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """An index that ``write_index`` has written."""
-    return spark.read.parquet(path)
+    return spark.read.schema(_COMPARED).parquet(path)
+
+
+def look_up(docs: DataFrame, path: str) -> DataFrame:
+    """Which of ``docs(doc_id, text)`` the index under ``path`` knows: ``doc_id, known_id, copies``.
+
+    ``known_id`` is the largest indexed doc_id with the same text (null: none), ``copies`` the number of indexed rows
+    with it. Every row of ``docs`` is returned; a null text counts as empty. Only buckets that ``docs`` fall in are opened.
+    """
+    spark = docs.sparkSession
+    directory = F.broadcast(spark.read.parquet(f"{path}/{_DIRECTORY}"))
+    asked = _with_key(docs).join(directory, "slot").select("doc_id", "bucket", "key", F.sha2("text", 256).alias("text_sha256"))
+    # At most one number for each slot of the directory.
+    wanted = [row.bucket for row in asked.select("bucket").distinct().toLocalIterator()]
+    same = ["key", "text_sha256"]
+    known = (read_index(spark, path).filter(F.col("bucket").isin(wanted)).groupBy(*same)
+             .agg(F.max("doc_id").alias("known_id"), F.count(F.lit(1)).alias("copies")))
+    return asked.join(known, same, "left").select("doc_id", "known_id", F.coalesce("copies", F.lit(0)).alias("copies"))

@@ -36,9 +36,9 @@ def _fold(folds: int) -> Column:
 
 
 def mix_by_weight(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document a mixture of all sources takes."""
+    """How many words of each document a mixture of all sources takes, and from which slot of its schedule on."""
     _, documents = mix_sources(_table(spark, root, "documents"))
-    return documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return documents.select("doc_id", "size", "source_size", "target", "taken", "first_slot", "source")
 
 
 def drop_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

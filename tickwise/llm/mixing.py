@@ -77,7 +77,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     """The mixture of ``docs(doc_id, text, source)`` and its documents.
 
     Mixture: ``slot, row, doc_id, first_word, words``, the stretches of documents in each slot.
-    Documents: ``row, doc_id, size, source, source_size, target, taken``, a row for every input row.
+    Documents: ``row, doc_id, size, source, source_size, target, taken, first_slot``, a row for every input row.
+    ``first_slot`` is where the schedule first uses it; null if it never does.
     Null and blank texts have no words and are never taken; a null source is a source of its own. Repeated rows
     count as documents of their own. Equal input gives an equal mixture. ``row`` is the column ``number`` of ``docs``,
     which differs in every row, or else a new number.
@@ -108,7 +109,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
               .select("source_no", "block", "row", "doc_id", (F.col("_begin") - F.col("_from")).alias("first_word"),
                       (F.least("_to", (F.col("block") + 1) * block) - F.col("_begin")).alias("words")))
     mixture = _slots(sources).join(pieces, ["source_no", "block"]).select("slot", "row", "doc_id", "first_word", "words")
-    taken = mixture.groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = mixture.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     documents = rows.join(taken, "row", "left").select(
-        "row", "doc_id", "size", "source", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        "row", "doc_id", "size", "source", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+        "first_slot")
     return mixture, documents
