@@ -20,6 +20,9 @@ VOLUME_MULTIPLIER = 2.0
 VOLATILITY_MULTIPLIER = 2.0
 SPREAD_MULTIPLIER = 3.0
 
+# Alerts and receivers of one signal that meet in one step of a fan-out, about.
+BLOCK_ROWS = 1000
+
 
 BUCKET_SECONDS = 3600
 
@@ -138,12 +141,41 @@ def route_alerts(alerts: DataFrame, groups: DataFrame, members: DataFrame) -> Da
             .select("kind", "symbol", "window_start", "group_id", "member_id"))
 
 
-def alert_recipients(alerts: DataFrame, groups: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per alert and reached member, however many groups lead there, with contact details."""
+def _blocks(rows: DataFrame, name: str) -> DataFrame:
+    """Per signal, how many blocks of about ``BLOCK_ROWS`` its rows make."""
+    return rows.groupBy("signal_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_ROWS)).cast("int").alias(name))
+
+
+def fan_out(alerts: DataFrame, receivers: DataFrame) -> DataFrame:
+    """Every alert with every receiver of its signal.
+
+    The pairs outnumber both inputs by far, so they are made last and never shuffled: each side is cut into
+    blocks per signal, and each pair of blocks is joined on its own. A signal with many alerts or receivers is
+    thus spread over all tasks.
+    """
+    blocks = _blocks(alerts, "_alert_blocks").join(_blocks(receivers, "_receiver_blocks"), "signal_id")
+    partitions = int(alerts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(*rows.columns), F.col(own)).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        return (rows.join(blocks, "signal_id")
+                .select(*rows.columns, block.alias(own), every.alias(other))
+                .repartition(partitions, "signal_id", "_alert_blocks", "_receiver_blocks"))
+
+    return (dealt(receivers, "_receiver_blocks", "_alert_blocks")
+            .join(dealt(alerts, "_alert_blocks", "_receiver_blocks"), ["signal_id", "_alert_blocks", "_receiver_blocks"])
+            .drop("_alert_blocks", "_receiver_blocks"))
+
+
+def alert_recipients(alerts: DataFrame, groups: DataFrame, members: DataFrame, *details: str) -> DataFrame:
+    """One row per alert and reached member, however many groups lead there, with contact details.
+
+    ``details`` names further columns of ``alerts`` to keep.
+    """
     reach = (group_subscriptions(groups).join(group_memberships(groups, members), "group_id")
              .select("signal_id", "member_id").distinct())
     contacts = members.select(F.col("id").alias("member_id"), "email", "name")
-    return (alerts.select("kind", "symbol", "window_start", "signal_id")
-            .join(reach, "signal_id")
-            .join(contacts, "member_id")
-            .select("kind", "symbol", "window_start", "signal_id", "member_id", "email", "name"))
+    return (fan_out(alerts.select("kind", "symbol", "window_start", "signal_id", *details),
+                    reach.join(contacts, "member_id"))
+            .select("kind", "symbol", "window_start", "signal_id", "member_id", "email", "name", *details))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.text import has_visible_text, html_escape
+from tickwise.operators.baselines import alert_recipients
 
 # Signal name shown when a dispatch names none, and how many history rows are kept.
 DEFAULT_SIGNAL_NAME = "Custom Alert"
@@ -21,9 +22,9 @@ _PAGE = ("<!DOCTYPE html>\n<html lang=\"en\"><head><meta charset=\"utf-8\"><titl
          "<body>\n<h1>%s</h1>\n<p>Dear %s,</p>\n<pre>%s</pre>\n"
          "<footer>You follow this signal through one of your groups.</footer>\n</body></html>")
 
-# An alert's page: signal name, greeting, then kind, symbol and start of the window.
-_ALERT_PAGE = ("<!DOCTYPE html><html><body><h1>%s</h1><p>Hello %s,</p>"
-               "<p>%s alert for %s in the window from %s UTC.</p></body></html>")
+# An alert's page around the member's name: signal name and greeting, then kind, symbol and start of the window.
+_ALERT_OPENING = "<!DOCTYPE html><html><body><h1>%s</h1><p>Hello "
+_ALERT_CLOSING = ",</p><p>%s alert for %s in the window from %s UTC.</p></body></html>"
 
 
 def signal_label(signal_name: Column) -> Column:
@@ -127,18 +128,22 @@ def owed_messages(dispatches: DataFrame, deliveries: DataFrame) -> DataFrame:
                     F.col("failures").cast("int").alias("failures"), "last_error"))
 
 
-def alert_messages(notifications: DataFrame, signals: DataFrame) -> DataFrame:
-    """One message per kind, signal, window and member of ``notifications``, under the signal's name.
+def alert_messages(alerts: DataFrame, signals: DataFrame, groups: DataFrame, members: DataFrame) -> DataFrame:
+    """One message per kind, signal, window and reached member, under the signal's name.
 
-    The page is a single line; text put into it is escaped. Missing names are empty.
+    The page is a single line; text put into it is escaped. Missing names are empty. Repeated alerts and members
+    are dropped, and the texts around a member's name written, before the alerts are fanned out.
     """
-    named = signals.select(F.col("id").alias("signal_id"), F.coalesce("name", F.lit("")).alias("signal")).dropDuplicates(["signal_id"])
-    rows = notifications.dropDuplicates(["kind", "signal_id", "window_start", "member_id"]).join(named, "signal_id")
-
     def shown(text: Column) -> Column:
         return html_escape(F.coalesce(text, F.lit("")), "&#39;")
 
-    html = F.format_string(_ALERT_PAGE, shown(F.col("signal")), shown(F.col("name")), F.col("kind"), shown(F.col("symbol")),
-                           F.date_format("window_start", "yyyy-MM-dd HH:mm:ss"))
-    return rows.select("kind", "signal_id", "symbol", "window_start", "member_id", "email",
-                       F.concat("kind", F.lit(" alert: "), "signal").alias("subject"), html.alias("html"))
+    named = signals.select(F.col("id").alias("signal_id"), F.coalesce("name", F.lit("")).alias("signal")).dropDuplicates(["signal_id"])
+    opening = F.format_string(_ALERT_OPENING, shown(F.col("signal")))
+    closing = F.format_string(_ALERT_CLOSING, F.col("kind"), shown(F.col("symbol")),
+                              F.date_format("window_start", "yyyy-MM-dd HH:mm:ss"))
+    pages = (alerts.dropDuplicates(["kind", "signal_id", "window_start"]).join(named, "signal_id")
+             .withColumns({"subject": F.concat("kind", F.lit(" alert: "), "signal"), "opening": opening, "closing": closing}))
+    receivers = members.dropDuplicates(["id"]).withColumn("name", shown(F.col("name")))
+    return (alert_recipients(pages, groups, receivers, "subject", "opening", "closing")
+            .select("kind", "signal_id", "symbol", "window_start", "member_id", "email", "subject",
+                    F.concat("opening", "name", "closing").alias("html")))

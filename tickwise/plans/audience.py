@@ -167,9 +167,10 @@ def notification_outbox(spark: SparkSession, root: str) -> DataFrame:
     """
     signals = _t(spark, root, "signals")
     alerts = baselines.signal_alerts(_t(spark, root, "trade_metrics"), _t(spark, root, "spread_metrics"), signals)
-    rows = baselines.alert_recipients(alerts, _t(spark, root, "groups"), _t(spark, root, "members"))
+    messages = dispatch.alert_messages(alerts, signals, _t(spark, root, "groups"), _t(spark, root, "members"))
     folder = work_folder(spark, "notification_outbox")
-    dispatch.alert_messages(rows, signals).write.mode("errorifexists").parquet(folder)
+    # The pages repeat nearly all of their text, which zstd packs several times smaller than the default codec.
+    messages.write.mode("errorifexists").parquet(folder, compression="zstd")
     return spark.read.parquet(folder)
 
 
