@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 
@@ -78,3 +79,18 @@ def test_repeated_alerts_and_members_are_dropped_before_the_fan_out(spark, table
     assert first.subject == "volatility alert: K & L"
     assert first.html == ("<!DOCTYPE html><html><body><h1>K &amp; L</h1><p>Hello &lt;m7&gt;,</p><p>volatility alert for KRLUSDT"
                           " in the window from 2025-03-10 00:00:00 UTC.</p></body></html>")
+
+
+def test_stored_notices_take_little_room(spark, tables, tmp_path):
+    windows = [{"symbol": "KRLUSDT", "window_start": START + dt.timedelta(minutes=i), "price_stddev": Decimal(5)} for i in range(400)]
+    ids = [f"m{i}" for i in range(100)]
+    made = {"trade_metrics": _made(spark, "trade_metrics", windows), "spread_metrics": _made(spark, "spread_metrics", []),
+            "signals": tables["signals"].fillna({"threshold_vol": 2.0, "threshold_spread": 2.0}),
+            "members": _made(spark, "members", [{"id": m, "name": m, "email": f"{m}@example.com"} for m in ids]),
+            "groups": _made(spark, "groups", [{"id": "g", "member_ids": ids, "signal_ids": ["s"]}])}
+    for name, table in made.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = audience.notify_subscribers(spark, str(tmp_path))
+    assert rows.count() == 40_000
+    stored = sum(os.path.getsize(file.removeprefix("file://")) for file in rows.inputFiles())
+    assert stored < 10 * 40_000

@@ -156,7 +156,7 @@ def notify_subscribers(spark: SparkSession, root: str) -> DataFrame:
                               F.date_format("window_start", "yyyy-MM-dd HH:mm:ss"))
     folder = work_folder(spark, "notify_subscribers")
     (rows.withColumn("html", dispatch.render_html(F.col("name"), F.col("symbol"), message))
-     .write.mode("errorifexists").parquet(folder))
+     .write.mode("errorifexists").parquet(folder, compression="zstd"))
     return spark.read.parquet(folder).drop("html")
 
 
